@@ -1,0 +1,8 @@
+"""Streaming entry points.
+
+The fact-table preparation is a batch job: budgets, crosswalks and the
+calibration factor are whole-table inputs, and the reconciliation gate must see
+every allocated row before anything is written. No streaming operator is
+offered; feeds that arrive continuously are landed as tables and the batch job
+is rerun, which replaces both fact tables whole.
+"""
