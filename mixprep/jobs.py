@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.execution import materialize, output_root
-from mixprep.functions import parse_code, semester_label, week_start, year_from_semester, year_label
+from mixprep import functions as fn
 from mixprep.operators import budget as B
 from mixprep.operators import calibration as C
 from mixprep.operators import geo as G
 from mixprep.operators import hierarchy as H
 from mixprep.operators import quality as Q
 from mixprep.operators import sets as S
-from mixprep.operators.sets import tag, union_by_name
 from mixprep.plans import reports as R
 from mixprep.plans import sell_out as SO
 from mixprep.plans import touchpoints as TP
@@ -210,7 +209,7 @@ def unit_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: distinct units after mapping and the unit rule they select."""
     t = _tables(spark, root)
     entity = {
-        "field_activity": union_by_name(t.field_calls, t.field_events),
+        "field_activity": S.union_by_name(t.field_calls, t.field_events),
         "hcp_outreach": t.hcp_outreach,
         "rx_touchpoints": t.rx_touchpoints,
     }
@@ -267,19 +266,19 @@ def union_dedup(spark: SparkSession, root: str) -> DataFrame:
     return S.union_dedup(t.field_calls, t.field_events)
 
 
-def union_by_name_feeds(spark: SparkSession, root: str) -> DataFrame:
+def union_by_name(spark: SparkSession, root: str) -> DataFrame:
     """All six activity feeds stacked by column name with their feed and market code."""
     t = _tables(spark, root)
     parts = [
-        tag(t[name], "feed", name).withColumn("market_code", F.lit(None).cast("double"))
+        S.tag(t[name], "feed", name).withColumn("market_code", F.lit(None).cast("double"))
         for name in ("field_calls", "field_events", "hcp_outreach", "rx_touchpoints")
     ]
-    parts.append(tag(t.tv_ratings, "feed", "tv_ratings").withColumn("market_code", parse_code("internal_geo_code")))
+    parts.append(S.tag(t.tv_ratings, "feed", "tv_ratings").withColumn("market_code", fn.parse_code("internal_geo_code")))
     parts.append(
-        tag(t.digital_media, "feed", "digital_media").withColumn("market_code", F.col("internal_geo_code"))
+        S.tag(t.digital_media, "feed", "digital_media").withColumn("market_code", F.col("internal_geo_code"))
     )
     parts = [p.drop("internal_geo_code") for p in parts]
-    return union_by_name(*parts).select(
+    return S.union_by_name(*parts).select(
         "feed",
         "market_code",
         "hcp_id",
@@ -293,28 +292,28 @@ def union_by_name_feeds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def week_start_calls(spark: SparkSession, root: str) -> DataFrame:
+def week_start(spark: SparkSession, root: str) -> DataFrame:
     """Sales-rep calls with dates moved back to the Saturday starting their week."""
     calls = _tables(spark, root).field_calls
-    return calls.withColumn("period_start", week_start(F.col("period_start")))
+    return calls.withColumn("period_start", fn.week_start(F.col("period_start")))
 
 
-def semester_label_calls(spark: SparkSession, root: str) -> DataFrame:
+def semester_label(spark: SparkSession, root: str) -> DataFrame:
     """Sales-rep calls labelled with their half-year."""
     calls = _tables(spark, root).field_calls
-    return calls.withColumn("semester", semester_label(F.col("period_start")))
+    return calls.withColumn("semester", fn.semester_label(F.col("period_start")))
 
 
-def year_label_calls(spark: SparkSession, root: str) -> DataFrame:
+def year_label(spark: SparkSession, root: str) -> DataFrame:
     """Sales-rep calls labelled with their calendar year."""
     calls = _tables(spark, root).field_calls
-    return calls.withColumn("year", year_label(F.col("period_start")))
+    return calls.withColumn("year", fn.year_label(F.col("period_start")))
 
 
-def year_from_semester_budget(spark: SparkSession, root: str) -> DataFrame:
+def year_from_semester(spark: SparkSession, root: str) -> DataFrame:
     """Semester budget lines with the year read from their label."""
     budget = cast_semester_budget(_tables(spark, root).spend_semester)
-    return budget.withColumn("year", year_from_semester(F.col("semester")))
+    return budget.withColumn("year", fn.year_from_semester(F.col("semester")))
 
 
 # --- calibration ------------------------------------------------------------------------

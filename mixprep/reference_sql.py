@@ -11,8 +11,8 @@ from __future__ import annotations
 
 
 def _nn(x: str) -> str:
-    """NaN as null."""
-    return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
+    """NaN as null. DuckDB's ``isnan`` misses the NaNs of some Parquet files, so the text form is tested too."""
+    return f"(CASE WHEN isnan({x}) OR CAST({x} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {x} END)"
 
 
 def _week(d: str) -> str:
