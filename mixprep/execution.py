@@ -44,9 +44,12 @@ def materialize(df: DataFrame) -> DataFrame:
     survive the loss of any executor); without one they are persisted to
     memory and disk, and lost blocks are recomputed from lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        # The checkpoint write reads the persisted blocks instead of recomputing the plan.
+        checkpointed = persisted.checkpoint(eager=True)
+        persisted.unpersist()
+        return checkpointed
     persisted.count()
     return persisted
 

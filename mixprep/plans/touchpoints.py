@@ -138,9 +138,13 @@ def activity_facts(t: Tables, factor: float | None = None, rules: Rules = DEFAUL
 
 
 def prepared_budgets(t: Tables, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """(refreshed semester budget, cast annual budget)."""
+    """(refreshed semester budget, cast annual budget), each computed once.
+
+    Both are spreadsheet-sized; materializing them keeps the digital-media scan
+    behind the refresh from being repeated by every allocation step.
+    """
     semester = refresh_budget(cast_semester_budget(t.spend_semester), t.digital_media, rules)
-    return semester, cast_annual_budget(t.spend_annual)
+    return materialize(semester), materialize(cast_annual_budget(t.spend_annual))
 
 
 def allocations(facts: DataFrame, semester_budget: DataFrame, annual_budget: DataFrame,
