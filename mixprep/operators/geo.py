@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.execution import broadcast_if_small, one_row
+from mixprep.execution import broadcast_if_small, materialize, one_row
 from mixprep.functions import nan_to_null, parse_code, plain_sum, ratio, total
 from mixprep.settings import DEFAULT_RULES, Rules
 
@@ -246,9 +246,11 @@ def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rul
 
     The unit rule is judged over every placed row, including rows whose other
     keys are null; only ``halve`` can apply, since prescriber feeds carry no
-    prescriber counts.
+    prescriber counts. The geo-level roll-up is small, so it is materialized
+    once and the rule is read from it: the feed is scanned and shuffled once,
+    where a separate rule query would scan, shuffle and join it a second time.
     """
-    grouped = _entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), drop_incomplete_early=False)
+    grouped = materialize(_entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), drop_incomplete_early=False))
     ruled = _with_rule(grouped, rules)
     value = F.coalesce(F.col("value"), F.lit(0.0))
     value = F.when(F.col("_rule") == RULE_HALVE, value / F.lit(float(rules.split_parts))).otherwise(value)
