@@ -325,6 +325,12 @@ def calibration_factor(spark: SparkSession, root: str) -> DataFrame:
     return C.calibration_totals(t.sell_out, t.rx_funnel)
 
 
+def calibration_factor_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel and sell-out NBRx volume in the window, and their ratio, per product."""
+    t = _tables(spark, root)
+    return C.calibration_totals_by_product(t.sell_out, t.rx_funnel)
+
+
 def filter_channel_window(spark: SparkSession, root: str) -> DataFrame:
     """Sell-out rows of NBRx channels inside the calibration window."""
     return C.filter_channel_window(_tables(spark, root).sell_out)
@@ -535,6 +541,11 @@ def semester_execution_and_spend(spark: SparkSession, root: str) -> DataFrame:
     return R.semester_execution_and_spend(facts, spend)
 
 
+def spend_share_by_touchpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Each touchpoint's share of allocated spend per product and semester."""
+    return R.spend_share_by_touchpoint(_checked_spend(_tables(spark, root))[1])
+
+
 def trx_by_geo_week(spark: SparkSession, root: str) -> DataFrame:
     """TRx volume and value per geo, week and product."""
     return R.trx_by_geo_week(SO.sell_out_facts(_tables(spark, root)))

@@ -74,3 +74,21 @@ def calibrate_sources(sell_out: DataFrame, funnel: DataFrame, rx_touchpoints: Da
     """
     factor = calibration_factor(sell_out, funnel, rules)
     return scale_measures(funnel, factor), scale_measures(rx_touchpoints, factor), factor
+
+
+def calibration_totals_by_product(sell_out: DataFrame, funnel: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per product: funnel and sell-out NBRx volume in the window and their ratio.
+
+    A check on the single global factor: products whose ratio is far from the
+    global one are over- or under-scaled by it. Products present on one side
+    only have a null volume on the other side.
+    """
+    key = "internal_product_code"
+    f = filter_channel_window(funnel, rules).groupBy(key).agg(plain_sum("volume").alias("funnel_volume"))
+    s = filter_channel_window(sell_out, rules).groupBy(key).agg(plain_sum("volume").alias("sell_out_volume"))
+    return f.join(s, [key], "full").select(
+        key,
+        "funnel_volume",
+        "sell_out_volume",
+        ratio(F.col("funnel_volume"), F.col("sell_out_volume")).alias("factor"),
+    )

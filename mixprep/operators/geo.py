@@ -241,18 +241,28 @@ def _entity_rollup(feed: DataFrame, geo_map: DataFrame, keys: tuple[str, ...], m
     return mapped.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
+def _has_split_unit(feed: DataFrame, rules: Rules) -> bool:
+    """Whether any row of ``feed`` carries a split unit: one boolean from the unit column alone."""
+    hit = F.coalesce(F.col("unit").isin(*rules.split_units), F.lit(False))
+    row = feed.select("unit").agg(F.coalesce(F.bool_or(hit), F.lit(False)).alias("hit")).first()
+    return bool(row["hit"])
+
+
 def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A prescriber-level activity feed summed at touchpoint-fact grain by geo.
 
     The unit rule is judged over every placed row, including rows whose other
     keys are null; only ``halve`` can apply, since prescriber feeds carry no
-    prescriber counts. The geo-level roll-up is small, so it is materialized
-    once and the rule is read from it: the feed is scanned and shuffled once,
-    where a separate rule query would scan, shuffle and join it a second time.
+    prescriber counts. A feed without any split unit cannot select ``halve``,
+    which one scan of its unit column settles, and is summed in a single pass.
+    Otherwise the geo-level roll-up, which is small, is materialized once and
+    the rule is read from it, so the feed is still scanned and shuffled once.
     """
-    grouped = materialize(_entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), drop_incomplete_early=False))
-    ruled = _with_rule(grouped, rules)
+    grouped = _entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), drop_incomplete_early=False)
     value = F.coalesce(F.col("value"), F.lit(0.0))
+    if not _has_split_unit(feed, rules):
+        return grouped.where(_all_not_null(TOUCHPOINT_KEYS)).select(*TOUCHPOINT_KEYS, value.alias("value"))
+    ruled = _with_rule(materialize(grouped), rules)
     value = F.when(F.col("_rule") == RULE_HALVE, value / F.lit(float(rules.split_parts))).otherwise(value)
     return ruled.where(_all_not_null(TOUCHPOINT_KEYS)).select(*TOUCHPOINT_KEYS, value.alias("value"))
 

@@ -79,9 +79,29 @@ def trx_by_geo_week(sell_out: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
+def spend_share_by_touchpoint(spend: DataFrame) -> DataFrame:
+    """Each touchpoint's share of allocated spend per product and semester.
+
+    Both aggregates are budget-sized, so the share is one small join rather
+    than a window over the spend rows.
+    """
+    keys = (PRODUCT, "semester", TOUCHPOINT)
+    by_touchpoint = (
+        spend.withColumn("semester", semester_label(F.col("period_start")))
+        .where(_complete(*keys))
+        .groupBy(*keys)
+        .agg(plain_sum("value").alias("spend"))
+    )
+    totals = by_touchpoint.groupBy(PRODUCT, "semester").agg(F.sum("spend").alias("product_spend"))
+    return by_touchpoint.join(totals, [PRODUCT, "semester"], "inner").select(
+        *keys, "spend", "product_spend", ratio(F.col("spend"), F.col("product_spend")).alias("share")
+    )
+
+
 __all__ = [
     "semester_execution_and_spend",
     "spend_by_geo_semester",
+    "spend_share_by_touchpoint",
     "trx_by_geo_week",
     "weekly_spend_by_geo",
     "yearly_budget_with_actuals",

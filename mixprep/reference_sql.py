@@ -668,4 +668,22 @@ REFERENCE_SQL: dict[str, str] = {
         ",\n".join([ALLOCATION, RECONCILE, GATED_SPEND, SELL_OUT_TAIL]),
         f"SELECT table_name, count(*) AS row_count, sum(value) AS value_sum FROM ({_STACKED}) GROUP BY table_name",
     ),
+    "calibration_factor_by_product": (
+        "WITH f AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS funnel_volume FROM rx_funnel "
+        f"WHERE contains(channel_code, 'nbrx') AND {WINDOW} GROUP BY internal_product_code), "
+        "s AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS sell_out_volume FROM sell_out "
+        f"WHERE contains(channel_code, 'nbrx') AND {WINDOW} GROUP BY internal_product_code) "
+        "SELECT coalesce(f.internal_product_code, s.internal_product_code) AS internal_product_code, funnel_volume, "
+        "sell_out_volume, funnel_volume / nullif(sell_out_volume, 0) AS factor FROM f FULL JOIN s "
+        "ON f.internal_product_code IS NOT DISTINCT FROM s.internal_product_code"
+    ),
+    "spend_share_by_touchpoint": _with(
+        ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND + ",\n"
+        f"bt AS (SELECT internal_product_code, {_sem('period_start')} AS semester, internal_touchpoint_code, "
+        "sum(value) AS spend FROM gated GROUP BY ALL)",
+        "SELECT b.internal_product_code, b.semester, b.internal_touchpoint_code, b.spend, t.product_spend, "
+        "b.spend / nullif(t.product_spend, 0) AS share FROM bt b JOIN (SELECT internal_product_code, semester, "
+        "sum(spend) AS product_spend FROM bt GROUP BY ALL) t ON b.internal_product_code = t.internal_product_code "
+        "AND b.semester = t.semester",
+    ),
 }
