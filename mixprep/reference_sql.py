@@ -388,45 +388,59 @@ def _units(feed: str, src: str) -> str:
     )
 
 
-REFERENCE_SQL: dict[str, str] = {
-    # --- scalar functions and filters
-    "week_start": f"SELECT hcp_id, internal_product_code, internal_touchpoint_code, {_week('period_start')} "
-    "AS period_start, metric, unit, value, campaign_code FROM field_calls",
-    "semester_label": f"SELECT *, {_sem('period_start')} AS semester FROM field_calls",
-    "year_label": "SELECT *, CAST(year(period_start) AS INTEGER) AS year FROM field_calls",
-    "year_from_semester": "SELECT semester, internal_product_code, internal_touchpoint_code, "
+WEEK_START_SQL = f"SELECT hcp_id, internal_product_code, internal_touchpoint_code, {_week('period_start')} "
+    "AS period_start, metric, unit, value, campaign_code FROM field_calls"
+
+SEMESTER_LABEL_SQL = f"SELECT *, {_sem('period_start')} AS semester FROM field_calls"
+
+YEAR_LABEL_SQL = "SELECT *, CAST(year(period_start) AS INTEGER) AS year FROM field_calls"
+
+YEAR_FROM_SEMESTER_SQL = "SELECT semester, internal_product_code, internal_touchpoint_code, "
     f"{_amount('total_spend')} AS total_spend, source, CASE WHEN regexp_full_match(right(semester, 4), "
-    "'[0-9]{4}') THEN CAST(right(semester, 4) AS INTEGER) END AS year FROM spend_semester",
-    "cast_geo_key": f"SELECT {_amount('internal_geo_code')} AS internal_geo_code, {FEED_COLS} FROM tv_ratings",
-    "filter_unit": "SELECT * FROM tv_ratings WHERE unit = 'GRP'",
-    "filter_channel_window": f"SELECT * FROM sell_out WHERE contains(channel_code, 'nbrx') AND {WINDOW}",
-    "filter_members": "SELECT * FROM sell_out WHERE channel_code IN ('cbrx', 'nbrx_old')",
-    "split_spend_exec": "SELECT *, CASE WHEN unit = 'spend' THEN 'spend' ELSE 'execution' END AS kind "
-    "FROM digital_media",
-    "drop_null_rows": "SELECT * FROM hcp_geo_map WHERE sub_national_code IS NOT NULL",
-    "promote_geo_level": "SELECT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
-    "FROM hcp_geo_map",
-    "distinct_rows": "SELECT DISTINCT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
-    "FROM hcp_geo_map",
-    "union_dedup": "SELECT DISTINCT * FROM (SELECT * FROM field_calls UNION ALL SELECT * FROM field_events)",
-    "union_by_name": "SELECT feed, market_code, hcp_id, internal_product_code, internal_touchpoint_code, "
+    "'[0-9]{4}') THEN CAST(right(semester, 4) AS INTEGER) END AS year FROM spend_semester"
+
+CAST_GEO_KEY_SQL = f"SELECT {_amount('internal_geo_code')} AS internal_geo_code, {FEED_COLS} FROM tv_ratings"
+
+FILTER_UNIT_SQL = "SELECT * FROM tv_ratings WHERE unit = 'GRP'"
+
+FILTER_CHANNEL_WINDOW_SQL = f"SELECT * FROM sell_out WHERE contains(channel_code, 'nbrx') AND {WINDOW}"
+
+FILTER_MEMBERS_SQL = "SELECT * FROM sell_out WHERE channel_code IN ('cbrx', 'nbrx_old')"
+
+SPLIT_SPEND_EXEC_SQL = "SELECT *, CASE WHEN unit = 'spend' THEN 'spend' ELSE 'execution' END AS kind "
+    "FROM digital_media"
+
+DROP_NULL_ROWS_SQL = "SELECT * FROM hcp_geo_map WHERE sub_national_code IS NOT NULL"
+
+PROMOTE_GEO_LEVEL_SQL = "SELECT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
+    "FROM hcp_geo_map"
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
+    "FROM hcp_geo_map"
+
+UNION_DEDUP_SQL = "SELECT DISTINCT * FROM (SELECT * FROM field_calls UNION ALL SELECT * FROM field_events)"
+
+UNION_BY_NAME_SQL = "SELECT feed, market_code, hcp_id, internal_product_code, internal_touchpoint_code, "
     "period_start, metric, unit, value, campaign_code FROM ("
     f"SELECT 'field_calls' AS feed, NULL::DOUBLE AS market_code, hcp_id, {FEED_COLS} FROM field_calls UNION ALL "
     f"SELECT 'field_events', NULL::DOUBLE, hcp_id, {FEED_COLS} FROM field_events UNION ALL "
     f"SELECT 'hcp_outreach', NULL::DOUBLE, hcp_id, {FEED_COLS} FROM hcp_outreach UNION ALL "
     f"SELECT 'rx_touchpoints', NULL::DOUBLE, hcp_id, {FEED_COLS} FROM rx_touchpoints UNION ALL "
     f"SELECT 'tv_ratings', {_amount('internal_geo_code')}, NULL, {FEED_COLS} FROM tv_ratings UNION ALL "
-    f"SELECT 'digital_media', internal_geo_code, NULL, {FEED_COLS} FROM digital_media)",
-    # --- budgets
-    "project_budget": "SELECT semester, internal_product_code, internal_touchpoint_code, "
-    f"{_amount('total_spend')} AS total_spend FROM spend_semester",
-    "recode_values": f"SELECT semester, {_RPROD} AS internal_product_code, {_RTP} AS internal_touchpoint_code, "
-    f"{_amount('total_spend')} AS total_spend, source FROM spend_semester",
-    "schema_cast": "SELECT 'spend_semester' AS table_name, semester, NULL::INTEGER AS year, internal_product_code, "
+    f"SELECT 'digital_media', internal_geo_code, NULL, {FEED_COLS} FROM digital_media)"
+
+PROJECT_BUDGET_SQL = "SELECT semester, internal_product_code, internal_touchpoint_code, "
+    f"{_amount('total_spend')} AS total_spend FROM spend_semester"
+
+RECODE_VALUES_SQL = f"SELECT semester, {_RPROD} AS internal_product_code, {_RTP} AS internal_touchpoint_code, "
+    f"{_amount('total_spend')} AS total_spend, source FROM spend_semester"
+
+SCHEMA_CAST_SQL = "SELECT 'spend_semester' AS table_name, semester, NULL::INTEGER AS year, internal_product_code, "
     f"internal_touchpoint_code, {_amount('total_spend')} AS total_spend, source FROM spend_semester UNION ALL "
     "SELECT 'spend_annual', NULL, CAST(year AS INTEGER), internal_product_code, internal_touchpoint_code, "
-    f"{_amount('total_spend')}, NULL FROM spend_annual",
-    "schema_validate": "SELECT table_name, rule, period, internal_product_code, internal_touchpoint_code, "
+    f"{_amount('total_spend')}, NULL FROM spend_annual"
+
+SCHEMA_VALIDATE_SQL = "SELECT table_name, rule, period, internal_product_code, internal_touchpoint_code, "
     "total_spend FROM ("
     "SELECT 'spend_semester' AS table_name, semester AS period, internal_product_code, internal_touchpoint_code, "
     "total_spend, unnest(list_filter([CASE WHEN semester IS NULL OR internal_product_code IS NULL OR "
@@ -438,13 +452,19 @@ REFERENCE_SQL: dict[str, str] = {
     "unnest(list_filter([CASE WHEN year IS NULL OR internal_product_code IS NULL OR internal_touchpoint_code "
     "IS NULL THEN 'null_key' END, CASE WHEN total_spend IS NULL THEN 'null_amount' END, CASE WHEN total_spend "
     f"IS NOT NULL AND {_amount('total_spend')} IS NULL THEN 'bad_amount' END], lambda x: x IS NOT NULL)) "
-    "FROM spend_annual)",
-    "aggregate_actual_spend": _with(ACTUALS, "SELECT * FROM act"),
-    "filter_period": _with(ACTUALS, "SELECT * FROM act WHERE semester = 'H22022'"),
-    "override_budget": _with(BUDGETS, "SELECT * FROM sem_ovr"),
-    "refresh_budget": _with(BUDGETS, "SELECT * FROM sem_ref"),
-    "budget_to_yearly": _with(BUDGETS + ",\n" + yearly("yb", "sem_ref"), "SELECT * FROM yb"),
-    "yearly_budget_with_actuals": _with(
+    "FROM spend_annual)"
+
+AGGREGATE_ACTUAL_SPEND_SQL = _with(ACTUALS, "SELECT * FROM act")
+
+FILTER_PERIOD_SQL = _with(ACTUALS, "SELECT * FROM act WHERE semester = 'H22022'")
+
+OVERRIDE_BUDGET_SQL = _with(BUDGETS, "SELECT * FROM sem_ovr")
+
+REFRESH_BUDGET_SQL = _with(BUDGETS, "SELECT * FROM sem_ref")
+
+BUDGET_TO_YEARLY_SQL = _with(BUDGETS + ",\n" + yearly("yb", "sem_ref"), "SELECT * FROM yb")
+
+YEARLY_BUDGET_WITH_ACTUALS_SQL = _with(
         BUDGETS + ",\n" + yearly("yb", "sem_ref") + ",\n" + yearly("yp", "sem_cast"),
         "SELECT coalesce(p.year, r.year) AS year, "
         "coalesce(p.internal_touchpoint_code, r.internal_touchpoint_code) AS internal_touchpoint_code, "
@@ -452,121 +472,153 @@ REFERENCE_SQL: dict[str, str] = {
         "p.total_spend AS planned, r.total_spend AS refreshed, r.total_spend - p.total_spend AS change "
         "FROM yp p FULL JOIN yb r ON p.year = r.year AND p.internal_touchpoint_code = r.internal_touchpoint_code "
         "AND p.internal_product_code = r.internal_product_code",
-    ),
-    # --- geography
-    "map_entity_to_geo": _with(
+    )
+
+MAP_ENTITY_TO_GEO_SQL = _with(
         XWALK + ",\n" + _entity_join("mo", "hcp_outreach"),
         "SELECT hcp_id, internal_product_code, internal_touchpoint_code, period_start, metric, unit, value, "
         "campaign_code, internal_geo_code FROM mo_m",
-    ),
-    "map_market_to_geo": _with(
+    )
+
+MAP_MARKET_TO_GEO_SQL = _with(
         f"dm AS (SELECT internal_geo_code AS code, {FEED_COLS} FROM digital_media),\n" + market_mapped("mm", "dm"),
         "SELECT code AS dma, geo AS internal_geo_code, internal_product_code, internal_touchpoint_code, "
         "period_start, metric, unit, value, campaign_code, cell AS nb_hcp_per_dma_key_cross_sub_national_code, "
         "geo_n AS nb_hcp_per_sub_national_code FROM mm_m",
-    ),
-    "split_evenly": _with(
+    )
+
+SPLIT_EVENLY_SQL = _with(
         DIGITAL_EXEC + ",\n" + market_mapped("mm", "dig"),
         "SELECT code AS dma, geo AS internal_geo_code, internal_product_code, internal_touchpoint_code, "
         "period_start, metric, unit, value / 2.0 AS value, campaign_code, "
         "cell AS nb_hcp_per_dma_key_cross_sub_national_code, geo_n AS nb_hcp_per_sub_national_code FROM mm_m",
-    ),
-    "weight_by_population": _with(
+    )
+
+WEIGHT_BY_POPULATION_SQL = _with(
         TV_GRP + ",\n" + market_mapped("mm", "tvg"),
         "SELECT code AS dma, geo AS internal_geo_code, internal_product_code, internal_touchpoint_code, "
         "period_start, metric, unit, value * (CAST(cell AS DOUBLE) / nullif(geo_n, 0)) AS value, campaign_code, "
         "cell AS nb_hcp_per_dma_key_cross_sub_national_code, geo_n AS nb_hcp_per_sub_national_code FROM mm_m",
-    ),
-    "rollup_touchpoints": _with(
+    )
+
+ROLLUP_TOUCHPOINTS_SQL = _with(
         f"dm AS (SELECT internal_geo_code AS code, {FEED_COLS} FROM digital_media),\n" + market_mapped("mm", "dm"),
         "SELECT geo AS internal_geo_code, internal_product_code, internal_touchpoint_code, period_start, metric, "
         f"unit, coalesce(sum({_nn('value')}), 0) AS value FROM mm_m WHERE geo IS NOT NULL AND "
         "internal_product_code IS NOT NULL AND internal_touchpoint_code IS NOT NULL AND period_start IS NOT NULL "
         "AND metric IS NOT NULL AND unit IS NOT NULL GROUP BY ALL",
-    ),
-    "harmonize_field_activity": _with(_FIELD_H, "SELECT * FROM h_field"),
-    "harmonize_outreach": _with(XWALK + ",\n" + entity_tp("h", "hcp_outreach"), "SELECT * FROM h"),
-    "harmonize_rx_touchpoints": _with(XWALK + ",\n" + entity_tp("h", "rx_touchpoints"), "SELECT * FROM h"),
-    "harmonize_tv": _with(TV_GRP + ",\n" + market_tp("h", "tvg"), "SELECT * FROM h"),
-    "harmonize_digital": _with(DIGITAL_EXEC + ",\n" + market_tp("h", "dig"), "SELECT * FROM h"),
-    "harmonize_sell_out": _with(XWALK + ",\n" + entity_so("h", "sell_out"), "SELECT * FROM h"),
-    "rollup_sell_out": _with(XWALK + ",\n" + entity_so("h", "rx_funnel"), "SELECT * FROM h"),
-    "harmonize_funnel": _with(XWALK + ",\n" + CAL + ",\n" + FUNNEL_CAL + ",\n" + entity_so("h", "fu_cal"),
-                              "SELECT * FROM h"),
-    "harmonize_geo": _with(
+    )
+
+HARMONIZE_FIELD_ACTIVITY_SQL = _with(_FIELD_H, "SELECT * FROM h_field")
+
+HARMONIZE_OUTREACH_SQL = _with(XWALK + ",\n" + entity_tp("h", "hcp_outreach"), "SELECT * FROM h")
+
+HARMONIZE_RX_TOUCHPOINTS_SQL = _with(XWALK + ",\n" + entity_tp("h", "rx_touchpoints"), "SELECT * FROM h")
+
+HARMONIZE_TV_SQL = _with(TV_GRP + ",\n" + market_tp("h", "tvg"), "SELECT * FROM h")
+
+HARMONIZE_DIGITAL_SQL = _with(DIGITAL_EXEC + ",\n" + market_tp("h", "dig"), "SELECT * FROM h")
+
+HARMONIZE_SELL_OUT_SQL = _with(XWALK + ",\n" + entity_so("h", "sell_out"), "SELECT * FROM h")
+
+ROLLUP_SELL_OUT_SQL = _with(XWALK + ",\n" + entity_so("h", "rx_funnel"), "SELECT * FROM h")
+
+HARMONIZE_FUNNEL_SQL = _with(XWALK + ",\n" + CAL + ",\n" + FUNNEL_CAL + ",\n" + entity_so("h", "fu_cal"),
+                              "SELECT * FROM h")
+
+HARMONIZE_GEO_SQL = _with(
         FACTS,
         "SELECT 'field_activity' AS feed, * FROM h_field UNION ALL SELECT 'hcp_outreach', * FROM h_out "
         "UNION ALL SELECT 'rx_touchpoints', * FROM h_rx UNION ALL SELECT 'tv_ratings', * FROM h_tv "
         "UNION ALL SELECT 'digital_media', * FROM h_dig",
-    ),
-    "stamp_constants": _with(
+    )
+
+STAMP_CONSTANTS_SQL = _with(
         XWALK + ",\n" + entity_tp("h", "hcp_outreach"),
         "SELECT internal_geo_code, internal_product_code, internal_touchpoint_code, period_start, unit AS metric, "
         "unit, value, 'unknown' AS campaign_code, 'usa' AS internal_response_geo_code FROM h",
-    ),
-    "derive_total_channel": _with(
+    )
+
+DERIVE_TOTAL_CHANNEL_SQL = _with(
         XWALK + ",\n" + entity_so("h", "sell_out"),
         f"SELECT * FROM h UNION ALL SELECT {TRX_KEYS}, 'trx', coalesce(sum(value), 0), coalesce(sum(volume), 0) "
         f"FROM h WHERE channel_code IN ('cbrx', 'nbrx_old') GROUP BY {TRX_KEYS}",
-    ),
-    # --- calibration
-    "calibration_factor": _with(CAL, "SELECT * FROM cal"),
-    "calibrate_sources": _with(CAL + ",\n" + FUNNEL_CAL, "SELECT * FROM fu_cal"),
-    "scale_measures": _with(
+    )
+
+CALIBRATION_FACTOR_SQL = _with(CAL, "SELECT * FROM cal")
+
+CALIBRATE_SOURCES_SQL = _with(CAL + ",\n" + FUNNEL_CAL, "SELECT * FROM fu_cal")
+
+SCALE_MEASURES_SQL = _with(
         CAL,
         "SELECT hcp_id, internal_product_code, internal_touchpoint_code, period_start, metric, unit, "
         f"{_nn('value')} / (SELECT factor FROM cal) AS value, campaign_code FROM rx_touchpoints",
-    ),
-    "round_prescriptions": _with(
+    )
+
+ROUND_PRESCRIPTIONS_SQL = _with(
         XWALK + ",\n" + CAL + ",\n" + entity_tp("h", "rx_touchpoints"),
         f"SELECT {TP_KEYS}, CASE WHEN internal_touchpoint_code = 'prescriptions' THEN "
         f"{_round('value / (SELECT factor FROM cal)')} ELSE value / (SELECT factor FROM cal) END AS value FROM h",
-    ),
-    "round_nbrx": _with(
+    )
+
+ROUND_NBRX_SQL = _with(
         XWALK + ",\n" + CAL + ",\n" + FUNNEL_CAL + ",\n" + entity_so("h", "fu_cal"),
         f"SELECT {SO_KEYS}, CASE WHEN contains(channel_code, 'nbrx') THEN {_round('value')} ELSE value END "
         f"AS value, CASE WHEN contains(channel_code, 'nbrx') THEN {_round('volume')} ELSE volume END AS volume "
         "FROM h",
-    ),
-    # --- sales-force execution
-    "total_execution": _with(_FIELD_H + ",\n" + _FIELD_EXEC, "SELECT * FROM tex"),
-    "merge_subtactics": _with(_FIELD_H + ",\n" + _FIELD_EXEC, "SELECT * FROM tmg"),
-    "add_parent_product": _with(
+    )
+
+TOTAL_EXECUTION_SQL = _with(_FIELD_H + ",\n" + _FIELD_EXEC, "SELECT * FROM tex")
+
+MERGE_SUBTACTICS_SQL = _with(_FIELD_H + ",\n" + _FIELD_EXEC, "SELECT * FROM tmg")
+
+ADD_PARENT_PRODUCT_SQL = _with(
         _FIELD_H + ",\n" + _FIELD_EXEC,
         "SELECT * FROM tmg UNION ALL SELECT 'Resp', internal_touchpoint_code, semester, coalesce(sum(value), 0) "
         "FROM tmg WHERE internal_product_code IN ('AM', 'NP') GROUP BY internal_touchpoint_code, semester",
-    ),
-    # --- allocation
-    "unit_cost": _with(ALLOCATION, "SELECT * FROM uc"),
-    "fan_out_product": _with(ALLOCATION, "SELECT * FROM fop"),
-    "fan_out_subtactic": _with(ALLOCATION, "SELECT * FROM fos"),
-    "apply_unit_cost": _with(
+    )
+
+UNIT_COST_SQL = _with(ALLOCATION, "SELECT * FROM uc")
+
+FAN_OUT_PRODUCT_SQL = _with(ALLOCATION, "SELECT * FROM fop")
+
+FAN_OUT_SUBTACTIC_SQL = _with(ALLOCATION, "SELECT * FROM fos")
+
+APPLY_UNIT_COST_SQL = _with(
         ALLOCATION,
         "SELECT f.internal_geo_code, f.internal_product_code, f.internal_touchpoint_code, f.period_start, "
         "'spend_value' AS metric, f.unit, f.value * r.cost_per_exec AS value, f.campaign_code, "
         "f.internal_response_geo_code, f.semester, r.cost_per_exec FROM fs f LEFT JOIN fos r "
         "ON f.internal_product_code = r.internal_product_code "
         "AND f.internal_touchpoint_code = r.internal_touchpoint_code AND f.semester = r.semester",
-    ),
-    "allocate_budget_semester": _with(ALLOCATION, "SELECT * FROM alloc_sem"),
-    "allocate_budget_annual": _with(ALLOCATION, "SELECT * FROM alloc_ann"),
-    "reconcile_spend": _with(ALLOCATION + ",\n" + RECONCILE, "SELECT * FROM rec"),
-    "add_spend_facts": _with(ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND, "SELECT * FROM gated"),
-    "build_touchpoint_facts": _with(
+    )
+
+ALLOCATE_BUDGET_SEMESTER_SQL = _with(ALLOCATION, "SELECT * FROM alloc_sem")
+
+ALLOCATE_BUDGET_ANNUAL_SQL = _with(ALLOCATION, "SELECT * FROM alloc_ann")
+
+RECONCILE_SPEND_SQL = _with(ALLOCATION + ",\n" + RECONCILE, "SELECT * FROM rec")
+
+ADD_SPEND_FACTS_SQL = _with(ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND, "SELECT * FROM gated")
+
+BUILD_TOUCHPOINT_FACTS_SQL = _with(
         ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND,
         f"SELECT {FACT_COLS} FROM facts UNION ALL SELECT * FROM gated",
-    ),
-    "weekly_spend_by_geo": _with(
+    )
+
+WEEKLY_SPEND_BY_GEO_SQL = _with(
         ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND,
         "SELECT internal_geo_code, period_start, internal_product_code, internal_touchpoint_code, "
         "sum(value) AS spend FROM gated GROUP BY ALL",
-    ),
-    "spend_by_geo_semester": _with(
+    )
+
+SPEND_BY_GEO_SEMESTER_SQL = _with(
         ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND,
         f"SELECT internal_geo_code, {_sem('period_start')} AS semester, internal_product_code, "
         "internal_touchpoint_code, sum(value) AS spend FROM gated GROUP BY ALL",
-    ),
-    "semester_execution_and_spend": _with(
+    )
+
+SEMESTER_EXECUTION_AND_SPEND_SQL = _with(
         ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND,
         f"SELECT e.internal_product_code, e.internal_touchpoint_code, e.semester, e.execution, "
         "coalesce(s.spend, 0) AS spend, coalesce(s.spend, 0) / nullif(e.execution, 0) AS cost_per_exec FROM "
@@ -575,16 +627,17 @@ REFERENCE_SQL: dict[str, str] = {
         f"(SELECT internal_product_code, internal_touchpoint_code, {_sem('period_start')} AS semester, "
         "sum(value) AS spend FROM gated GROUP BY ALL) s ON e.internal_product_code = s.internal_product_code "
         "AND e.internal_touchpoint_code = s.internal_touchpoint_code AND e.semester = s.semester",
-    ),
-    # --- sell-out table
-    "build_sell_out": _with(SELL_OUT, "SELECT * FROM so_final"),
-    "trx_by_geo_week": _with(
+    )
+
+BUILD_SELL_OUT_SQL = _with(SELL_OUT, "SELECT * FROM so_final")
+
+TRX_BY_GEO_WEEK_SQL = _with(
         SELL_OUT,
         "SELECT internal_geo_code, period_start, internal_product_code, sum(volume) AS trx_volume, "
         "sum(value) AS trx_value FROM so_final WHERE channel_code = 'trx' GROUP BY ALL",
-    ),
-    # --- quality
-    "unmatched_geo_rate": _with(
+    )
+
+UNMATCHED_GEO_RATE_SQL = _with(
         XWALK + ",\n" + FIELD,
         " UNION ALL ".join(
             [
@@ -595,17 +648,20 @@ REFERENCE_SQL: dict[str, str] = {
                 _unmatched("rx_funnel", "rx_funnel"),
             ]
         ),
-    ),
-    "lost_volume_report": _with(
+    )
+
+LOST_VOLUME_REPORT_SQL = _with(
         XWALK + ",\n" + _LOST_SRC.format(src="sell_out", vol=_nn("f.volume")) + ",\n"
         + _LOST_SRC.format(src="rx_funnel", vol=_nn("f.volume")),
         _lost("sell_out") + " UNION ALL " + _lost("rx_funnel"),
-    ),
-    "unmatched_market_rate": _with(
+    )
+
+UNMATCHED_MARKET_RATE_SQL = _with(
         TV_GRP + ",\n" + DIGITAL_EXEC,
         _market_unmatched("tv_ratings", "tvg") + " UNION ALL " + _market_unmatched("digital_media", "dig"),
-    ),
-    "unit_profile": _with(
+    )
+
+UNIT_PROFILE_SQL = _with(
         XWALK + ",\n" + FIELD + ",\n" + _entity_join("pf", "fa") + ",\n" + _entity_join("po", "hcp_outreach")
         + ",\n" + _entity_join("pr", "rx_touchpoints") + ",\n" + TV_GRP + ",\n" + DIGITAL_EXEC,
         " UNION ALL ".join(
@@ -617,8 +673,9 @@ REFERENCE_SQL: dict[str, str] = {
                 _units("digital_media", "dig"),
             ]
         ),
-    ),
-    "hierarchy_loss_report": _with(
+    )
+
+HIERARCHY_LOSS_REPORT_SQL = _with(
         ALLOCATION + ",\n" + BUDGET_IMAGE,
         "SELECT h.semester, h.internal_product_code, h.internal_touchpoint_code, h.total_spend, "
         "e.value AS execution, coalesce(r.reached, 0) AS reached_execution, "
@@ -630,8 +687,9 @@ REFERENCE_SQL: dict[str, str] = {
         "AND i.rt = l.internal_touchpoint_code GROUP BY ALL) r ON h.semester IS NOT DISTINCT FROM r.semester "
         "AND h.internal_product_code IS NOT DISTINCT FROM r.internal_product_code "
         "AND h.internal_touchpoint_code IS NOT DISTINCT FROM r.internal_touchpoint_code",
-    ),
-    "unallocated_budget_report": _with(
+    )
+
+UNALLOCATED_BUDGET_REPORT_SQL = _with(
         ALLOCATION + ",\n" + BUDGET_IMAGE + ",\n"
         "leaf_n AS (SELECT internal_product_code, internal_touchpoint_code, semester, count(*) AS n FROM fs "
         "GROUP BY ALL),\n"
@@ -651,33 +709,36 @@ REFERENCE_SQL: dict[str, str] = {
         "WHEN e.value IS NULL THEN 'no_execution' WHEN e.value = 0 THEN 'zero_execution' END FROM ann_cast b "
         "LEFT JOIN e_ann e ON b.year = e.year AND b.internal_product_code = e.internal_product_code "
         "AND b.internal_touchpoint_code = e.internal_touchpoint_code) WHERE reason IS NOT NULL",
-    ),
-    "scan_named_tables": " UNION ALL ".join(
+    )
+
+SCAN_NAMED_TABLES_SQL = " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {name}"
         for name, n in (
             ("hcp_geo_map", 4), ("market_geo_map", 5), ("field_calls", 8), ("field_events", 8),
             ("hcp_outreach", 8), ("rx_touchpoints", 8), ("tv_ratings", 8), ("digital_media", 8),
             ("sell_out", 10), ("rx_funnel", 10), ("spend_semester", 5), ("spend_annual", 4),
         )
-    ),
-    "build_fact_tables": _with(
+    )
+
+BUILD_FACT_TABLES_SQL = _with(
         ",\n".join([ALLOCATION, RECONCILE, GATED_SPEND, SELL_OUT_TAIL]),
         _STACKED,
-    ),
-    "sink_tables": _with(
+    )
+
+SINK_TABLES_SQL = _with(
         ",\n".join([ALLOCATION, RECONCILE, GATED_SPEND, SELL_OUT_TAIL]),
         f"SELECT table_name, count(*) AS row_count, sum(value) AS value_sum FROM ({_STACKED}) GROUP BY table_name",
-    ),
-    "calibration_factor_by_product": (
-        "WITH f AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS funnel_volume FROM rx_funnel "
+    )
+
+CALIBRATION_FACTOR_BY_PRODUCT_SQL = "WITH f AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS funnel_volume FROM rx_funnel "
         f"WHERE contains(channel_code, 'nbrx') AND {WINDOW} GROUP BY internal_product_code), "
         "s AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS sell_out_volume FROM sell_out "
         f"WHERE contains(channel_code, 'nbrx') AND {WINDOW} GROUP BY internal_product_code) "
         "SELECT coalesce(f.internal_product_code, s.internal_product_code) AS internal_product_code, funnel_volume, "
         "sell_out_volume, funnel_volume / nullif(sell_out_volume, 0) AS factor FROM f FULL JOIN s "
         "ON f.internal_product_code IS NOT DISTINCT FROM s.internal_product_code"
-    ),
-    "spend_share_by_touchpoint": _with(
+
+SPEND_SHARE_BY_TOUCHPOINT_SQL = _with(
         ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND + ",\n"
         f"bt AS (SELECT internal_product_code, {_sem('period_start')} AS semester, internal_touchpoint_code, "
         "sum(value) AS spend FROM gated GROUP BY ALL)",
@@ -685,5 +746,80 @@ REFERENCE_SQL: dict[str, str] = {
         "b.spend / nullif(t.product_spend, 0) AS share FROM bt b JOIN (SELECT internal_product_code, semester, "
         "sum(spend) AS product_spend FROM bt GROUP BY ALL) t ON b.internal_product_code = t.internal_product_code "
         "AND b.semester = t.semester",
-    ),
+    )
+
+REFERENCE_SQL: dict[str, str] = {
+    "week_start": WEEK_START_SQL,
+    "semester_label": SEMESTER_LABEL_SQL,
+    "year_label": YEAR_LABEL_SQL,
+    "year_from_semester": YEAR_FROM_SEMESTER_SQL,
+    "cast_geo_key": CAST_GEO_KEY_SQL,
+    "filter_unit": FILTER_UNIT_SQL,
+    "filter_channel_window": FILTER_CHANNEL_WINDOW_SQL,
+    "filter_members": FILTER_MEMBERS_SQL,
+    "split_spend_exec": SPLIT_SPEND_EXEC_SQL,
+    "drop_null_rows": DROP_NULL_ROWS_SQL,
+    "promote_geo_level": PROMOTE_GEO_LEVEL_SQL,
+    "distinct_rows": DISTINCT_ROWS_SQL,
+    "union_dedup": UNION_DEDUP_SQL,
+    "union_by_name": UNION_BY_NAME_SQL,
+    "project_budget": PROJECT_BUDGET_SQL,
+    "recode_values": RECODE_VALUES_SQL,
+    "schema_cast": SCHEMA_CAST_SQL,
+    "schema_validate": SCHEMA_VALIDATE_SQL,
+    "aggregate_actual_spend": AGGREGATE_ACTUAL_SPEND_SQL,
+    "filter_period": FILTER_PERIOD_SQL,
+    "override_budget": OVERRIDE_BUDGET_SQL,
+    "refresh_budget": REFRESH_BUDGET_SQL,
+    "budget_to_yearly": BUDGET_TO_YEARLY_SQL,
+    "yearly_budget_with_actuals": YEARLY_BUDGET_WITH_ACTUALS_SQL,
+    "map_entity_to_geo": MAP_ENTITY_TO_GEO_SQL,
+    "map_market_to_geo": MAP_MARKET_TO_GEO_SQL,
+    "split_evenly": SPLIT_EVENLY_SQL,
+    "weight_by_population": WEIGHT_BY_POPULATION_SQL,
+    "rollup_touchpoints": ROLLUP_TOUCHPOINTS_SQL,
+    "harmonize_field_activity": HARMONIZE_FIELD_ACTIVITY_SQL,
+    "harmonize_outreach": HARMONIZE_OUTREACH_SQL,
+    "harmonize_rx_touchpoints": HARMONIZE_RX_TOUCHPOINTS_SQL,
+    "harmonize_tv": HARMONIZE_TV_SQL,
+    "harmonize_digital": HARMONIZE_DIGITAL_SQL,
+    "harmonize_sell_out": HARMONIZE_SELL_OUT_SQL,
+    "rollup_sell_out": ROLLUP_SELL_OUT_SQL,
+    "harmonize_funnel": HARMONIZE_FUNNEL_SQL,
+    "harmonize_geo": HARMONIZE_GEO_SQL,
+    "stamp_constants": STAMP_CONSTANTS_SQL,
+    "derive_total_channel": DERIVE_TOTAL_CHANNEL_SQL,
+    "calibration_factor": CALIBRATION_FACTOR_SQL,
+    "calibrate_sources": CALIBRATE_SOURCES_SQL,
+    "scale_measures": SCALE_MEASURES_SQL,
+    "round_prescriptions": ROUND_PRESCRIPTIONS_SQL,
+    "round_nbrx": ROUND_NBRX_SQL,
+    "total_execution": TOTAL_EXECUTION_SQL,
+    "merge_subtactics": MERGE_SUBTACTICS_SQL,
+    "add_parent_product": ADD_PARENT_PRODUCT_SQL,
+    "unit_cost": UNIT_COST_SQL,
+    "fan_out_product": FAN_OUT_PRODUCT_SQL,
+    "fan_out_subtactic": FAN_OUT_SUBTACTIC_SQL,
+    "apply_unit_cost": APPLY_UNIT_COST_SQL,
+    "allocate_budget_semester": ALLOCATE_BUDGET_SEMESTER_SQL,
+    "allocate_budget_annual": ALLOCATE_BUDGET_ANNUAL_SQL,
+    "reconcile_spend": RECONCILE_SPEND_SQL,
+    "add_spend_facts": ADD_SPEND_FACTS_SQL,
+    "build_touchpoint_facts": BUILD_TOUCHPOINT_FACTS_SQL,
+    "weekly_spend_by_geo": WEEKLY_SPEND_BY_GEO_SQL,
+    "spend_by_geo_semester": SPEND_BY_GEO_SEMESTER_SQL,
+    "semester_execution_and_spend": SEMESTER_EXECUTION_AND_SPEND_SQL,
+    "build_sell_out": BUILD_SELL_OUT_SQL,
+    "trx_by_geo_week": TRX_BY_GEO_WEEK_SQL,
+    "unmatched_geo_rate": UNMATCHED_GEO_RATE_SQL,
+    "lost_volume_report": LOST_VOLUME_REPORT_SQL,
+    "unmatched_market_rate": UNMATCHED_MARKET_RATE_SQL,
+    "unit_profile": UNIT_PROFILE_SQL,
+    "hierarchy_loss_report": HIERARCHY_LOSS_REPORT_SQL,
+    "unallocated_budget_report": UNALLOCATED_BUDGET_REPORT_SQL,
+    "scan_named_tables": SCAN_NAMED_TABLES_SQL,
+    "build_fact_tables": BUILD_FACT_TABLES_SQL,
+    "sink_tables": SINK_TABLES_SQL,
+    "calibration_factor_by_product": CALIBRATION_FACTOR_BY_PRODUCT_SQL,
+    "spend_share_by_touchpoint": SPEND_SHARE_BY_TOUCHPOINT_SQL,
 }
