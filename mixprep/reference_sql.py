@@ -388,39 +388,66 @@ def _units(feed: str, src: str) -> str:
     )
 
 
-WEEK_START_SQL = f"SELECT hcp_id, internal_product_code, internal_touchpoint_code, {_week('period_start')} "
+WEEK_START_SQL = (
+    f"SELECT hcp_id, internal_product_code, internal_touchpoint_code, {_week('period_start')} "
     "AS period_start, metric, unit, value, campaign_code FROM field_calls"
+)
 
-SEMESTER_LABEL_SQL = f"SELECT *, {_sem('period_start')} AS semester FROM field_calls"
+SEMESTER_LABEL_SQL = (
+    f"SELECT *, {_sem('period_start')} AS semester FROM field_calls"
+)
 
-YEAR_LABEL_SQL = "SELECT *, CAST(year(period_start) AS INTEGER) AS year FROM field_calls"
+YEAR_LABEL_SQL = (
+    "SELECT *, CAST(year(period_start) AS INTEGER) AS year FROM field_calls"
+)
 
-YEAR_FROM_SEMESTER_SQL = "SELECT semester, internal_product_code, internal_touchpoint_code, "
+YEAR_FROM_SEMESTER_SQL = (
+    "SELECT semester, internal_product_code, internal_touchpoint_code, "
     f"{_amount('total_spend')} AS total_spend, source, CASE WHEN regexp_full_match(right(semester, 4), "
     "'[0-9]{4}') THEN CAST(right(semester, 4) AS INTEGER) END AS year FROM spend_semester"
+)
 
-CAST_GEO_KEY_SQL = f"SELECT {_amount('internal_geo_code')} AS internal_geo_code, {FEED_COLS} FROM tv_ratings"
+CAST_GEO_KEY_SQL = (
+    f"SELECT {_amount('internal_geo_code')} AS internal_geo_code, {FEED_COLS} FROM tv_ratings"
+)
 
-FILTER_UNIT_SQL = "SELECT * FROM tv_ratings WHERE unit = 'GRP'"
+FILTER_UNIT_SQL = (
+    "SELECT * FROM tv_ratings WHERE unit = 'GRP'"
+)
 
-FILTER_CHANNEL_WINDOW_SQL = f"SELECT * FROM sell_out WHERE contains(channel_code, 'nbrx') AND {WINDOW}"
+FILTER_CHANNEL_WINDOW_SQL = (
+    f"SELECT * FROM sell_out WHERE contains(channel_code, 'nbrx') AND {WINDOW}"
+)
 
-FILTER_MEMBERS_SQL = "SELECT * FROM sell_out WHERE channel_code IN ('cbrx', 'nbrx_old')"
+FILTER_MEMBERS_SQL = (
+    "SELECT * FROM sell_out WHERE channel_code IN ('cbrx', 'nbrx_old')"
+)
 
-SPLIT_SPEND_EXEC_SQL = "SELECT *, CASE WHEN unit = 'spend' THEN 'spend' ELSE 'execution' END AS kind "
+SPLIT_SPEND_EXEC_SQL = (
+    "SELECT *, CASE WHEN unit = 'spend' THEN 'spend' ELSE 'execution' END AS kind "
     "FROM digital_media"
+)
 
-DROP_NULL_ROWS_SQL = "SELECT * FROM hcp_geo_map WHERE sub_national_code IS NOT NULL"
+DROP_NULL_ROWS_SQL = (
+    "SELECT * FROM hcp_geo_map WHERE sub_national_code IS NOT NULL"
+)
 
-PROMOTE_GEO_LEVEL_SQL = "SELECT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
+PROMOTE_GEO_LEVEL_SQL = (
+    "SELECT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
     "FROM hcp_geo_map"
+)
 
-DISTINCT_ROWS_SQL = "SELECT DISTINCT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
+DISTINCT_ROWS_SQL = (
+    "SELECT DISTINCT hcp_id, internal_product_code, sub_national_code AS internal_geo_code "
     "FROM hcp_geo_map"
+)
 
-UNION_DEDUP_SQL = "SELECT DISTINCT * FROM (SELECT * FROM field_calls UNION ALL SELECT * FROM field_events)"
+UNION_DEDUP_SQL = (
+    "SELECT DISTINCT * FROM (SELECT * FROM field_calls UNION ALL SELECT * FROM field_events)"
+)
 
-UNION_BY_NAME_SQL = "SELECT feed, market_code, hcp_id, internal_product_code, internal_touchpoint_code, "
+UNION_BY_NAME_SQL = (
+    "SELECT feed, market_code, hcp_id, internal_product_code, internal_touchpoint_code, "
     "period_start, metric, unit, value, campaign_code FROM ("
     f"SELECT 'field_calls' AS feed, NULL::DOUBLE AS market_code, hcp_id, {FEED_COLS} FROM field_calls UNION ALL "
     f"SELECT 'field_events', NULL::DOUBLE, hcp_id, {FEED_COLS} FROM field_events UNION ALL "
@@ -428,19 +455,27 @@ UNION_BY_NAME_SQL = "SELECT feed, market_code, hcp_id, internal_product_code, in
     f"SELECT 'rx_touchpoints', NULL::DOUBLE, hcp_id, {FEED_COLS} FROM rx_touchpoints UNION ALL "
     f"SELECT 'tv_ratings', {_amount('internal_geo_code')}, NULL, {FEED_COLS} FROM tv_ratings UNION ALL "
     f"SELECT 'digital_media', internal_geo_code, NULL, {FEED_COLS} FROM digital_media)"
+)
 
-PROJECT_BUDGET_SQL = "SELECT semester, internal_product_code, internal_touchpoint_code, "
+PROJECT_BUDGET_SQL = (
+    "SELECT semester, internal_product_code, internal_touchpoint_code, "
     f"{_amount('total_spend')} AS total_spend FROM spend_semester"
+)
 
-RECODE_VALUES_SQL = f"SELECT semester, {_RPROD} AS internal_product_code, {_RTP} AS internal_touchpoint_code, "
+RECODE_VALUES_SQL = (
+    f"SELECT semester, {_RPROD} AS internal_product_code, {_RTP} AS internal_touchpoint_code, "
     f"{_amount('total_spend')} AS total_spend, source FROM spend_semester"
+)
 
-SCHEMA_CAST_SQL = "SELECT 'spend_semester' AS table_name, semester, NULL::INTEGER AS year, internal_product_code, "
+SCHEMA_CAST_SQL = (
+    "SELECT 'spend_semester' AS table_name, semester, NULL::INTEGER AS year, internal_product_code, "
     f"internal_touchpoint_code, {_amount('total_spend')} AS total_spend, source FROM spend_semester UNION ALL "
     "SELECT 'spend_annual', NULL, CAST(year AS INTEGER), internal_product_code, internal_touchpoint_code, "
     f"{_amount('total_spend')}, NULL FROM spend_annual"
+)
 
-SCHEMA_VALIDATE_SQL = "SELECT table_name, rule, period, internal_product_code, internal_touchpoint_code, "
+SCHEMA_VALIDATE_SQL = (
+    "SELECT table_name, rule, period, internal_product_code, internal_touchpoint_code, "
     "total_spend FROM ("
     "SELECT 'spend_semester' AS table_name, semester AS period, internal_product_code, internal_touchpoint_code, "
     "total_spend, unnest(list_filter([CASE WHEN semester IS NULL OR internal_product_code IS NULL OR "
@@ -453,6 +488,7 @@ SCHEMA_VALIDATE_SQL = "SELECT table_name, rule, period, internal_product_code, i
     "IS NULL THEN 'null_key' END, CASE WHEN total_spend IS NULL THEN 'null_amount' END, CASE WHEN total_spend "
     f"IS NOT NULL AND {_amount('total_spend')} IS NULL THEN 'bad_amount' END], lambda x: x IS NOT NULL)) "
     "FROM spend_annual)"
+)
 
 AGGREGATE_ACTUAL_SPEND_SQL = _with(ACTUALS, "SELECT * FROM act")
 
@@ -711,7 +747,8 @@ UNALLOCATED_BUDGET_REPORT_SQL = _with(
         "AND b.internal_touchpoint_code = e.internal_touchpoint_code) WHERE reason IS NOT NULL",
     )
 
-SCAN_NAMED_TABLES_SQL = " UNION ALL ".join(
+SCAN_NAMED_TABLES_SQL = (
+    " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {name}"
         for name, n in (
             ("hcp_geo_map", 4), ("market_geo_map", 5), ("field_calls", 8), ("field_events", 8),
@@ -719,6 +756,7 @@ SCAN_NAMED_TABLES_SQL = " UNION ALL ".join(
             ("sell_out", 10), ("rx_funnel", 10), ("spend_semester", 5), ("spend_annual", 4),
         )
     )
+)
 
 BUILD_FACT_TABLES_SQL = _with(
         ",\n".join([ALLOCATION, RECONCILE, GATED_SPEND, SELL_OUT_TAIL]),
@@ -730,13 +768,15 @@ SINK_TABLES_SQL = _with(
         f"SELECT table_name, count(*) AS row_count, sum(value) AS value_sum FROM ({_STACKED}) GROUP BY table_name",
     )
 
-CALIBRATION_FACTOR_BY_PRODUCT_SQL = "WITH f AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS funnel_volume FROM rx_funnel "
+CALIBRATION_FACTOR_BY_PRODUCT_SQL = (
+    "WITH f AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS funnel_volume FROM rx_funnel "
         f"WHERE contains(channel_code, 'nbrx') AND {WINDOW} GROUP BY internal_product_code), "
         "s AS (SELECT internal_product_code, sum(" + _nn("volume") + ") AS sell_out_volume FROM sell_out "
         f"WHERE contains(channel_code, 'nbrx') AND {WINDOW} GROUP BY internal_product_code) "
         "SELECT coalesce(f.internal_product_code, s.internal_product_code) AS internal_product_code, funnel_volume, "
         "sell_out_volume, funnel_volume / nullif(sell_out_volume, 0) AS factor FROM f FULL JOIN s "
         "ON f.internal_product_code IS NOT DISTINCT FROM s.internal_product_code"
+)
 
 SPEND_SHARE_BY_TOUCHPOINT_SQL = _with(
         ALLOCATION + ",\n" + RECONCILE + ",\n" + GATED_SPEND + ",\n"
