@@ -11,7 +11,7 @@ from mixprep.plans.touchpoints import activity_facts, add_spend_facts, prepared_
 from mixprep.settings import DEFAULT_RULES, Rules
 from mixprep.sources import TableCatalog, Tables
 from mixprep.sources.budgets import assert_budgets_usable, validate_budgets
-from mixprep.sources.sink import write_fact_tables
+from mixprep.sources.sink import assert_replaceable, write_fact_tables
 
 
 def build_fact_tables(spark: SparkSession, catalog: TableCatalog, out_path: str,
@@ -23,6 +23,7 @@ def build_fact_tables(spark: SparkSession, catalog: TableCatalog, out_path: str,
     single write of both tables. Any failure before the write leaves earlier
     outputs untouched. Returns ``out_path``.
     """
+    assert_replaceable(spark, out_path)
     t = Tables(spark, catalog)
     assert_budgets_usable(validate_budgets(t.spend_semester, t.spend_annual))
     factor = calibration_factor(t.sell_out, t.rx_funnel, rules)

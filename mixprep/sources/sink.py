@@ -66,8 +66,31 @@ def stack_fact_tables(touchpoint_facts: DataFrame, sell_out_own: DataFrame) -> D
     return tp.unionByName(so, allowMissingColumns=True).select(*STACKED_COLUMNS)
 
 
+class NotAFactDataset(ValueError):
+    """The output path holds something other than a fact-table dataset, so it is not replaced."""
+
+
+def assert_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but ``table_name=...`` partitions and marker files."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return
+    if fs.getFileStatus(target).isFile():
+        raise NotAFactDataset(f"{path} is a file, not a fact-table dataset")
+    for status in fs.listStatus(target):
+        name = status.getPath().getName()
+        if not (name.startswith("table_name=") or name.startswith("_") or name.startswith(".")):
+            raise NotAFactDataset(f"{path} holds {name!r}; only a fact-table dataset written by this job is replaced")
+
+
 def write_fact_tables(touchpoint_facts: DataFrame, sell_out_own: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with both tables in a single commit."""
+    """Replace the dataset at ``path`` with both tables in a single commit.
+
+    Only a folder that already holds such a dataset (or nothing) is replaced.
+    """
+    assert_replaceable(touchpoint_facts.sparkSession, path)
     (
         stack_fact_tables(touchpoint_facts, sell_out_own)
         .write.mode("overwrite")

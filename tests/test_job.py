@@ -11,7 +11,7 @@ from mixprep.operators.quality import SpendMismatch
 from mixprep.plans.job import build_fact_tables
 from mixprep.sources import TABLE_NAMES, TableCatalog
 from mixprep.sources.catalog import SchemaMismatch
-from mixprep.sources.sink import read_fact_table
+from mixprep.sources.sink import NotAFactDataset, read_fact_table
 
 
 def _catalog_with(data_dir, tmp_path, name, table: pa.Table) -> TableCatalog:
@@ -35,6 +35,15 @@ def test_rerun_replaces_both_tables(spark, data_dir, tmp_path):
     assert first["sell_out_own"] == jobs.build_sell_out(spark, str(data_dir / "sf0.001")).count()
 
 
+def test_foreign_folder_is_not_replaced(spark, data_dir, tmp_path):
+    out = tmp_path / "facts"
+    out.mkdir()
+    (out / "notes.txt").write_text("kept")
+    with pytest.raises(NotAFactDataset):
+        build_fact_tables(spark, TableCatalog.from_folder(str(data_dir / "sf0.001")), str(out))
+    assert (out / "notes.txt").read_text() == "kept"
+
+
 def test_mismatch_writes_nothing(spark, data_dir, tmp_path):
     semester = pq.read_table(data_dir / "sf0.001" / "spend_semester.parquet")
     # A made-up budget line for a semester in which AM calls are partly booked to plain
