@@ -9,19 +9,33 @@ data is never shipped to every executor unchecked.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+_BOUND_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counted once per DataFrame object and limit."""
+    checked = _BOUND_CHECKS.setdefault(df, {})
+    if max_rows not in checked:
+        checked[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return checked[max_rows]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, rows_of: DataFrame | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     Meant for tables that are cheap to count: spreadsheet-sized budgets, the
-    market crosswalk, and tables derived from materialized facts.
+    market crosswalk, and tables derived from materialized facts. ``rows_of``
+    names a table with the same row count (``df`` is a projection of it), so
+    one count serves every projection.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df if rows_of is None else rows_of, max_rows) else df
 
 
 def one_row(df: DataFrame) -> DataFrame:
@@ -51,6 +65,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return persisted
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """Persist a spreadsheet-sized table so later steps reuse it; lost blocks are recomputed from two small scans."""
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.count()
+    return persisted
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs when the caller names none.
 

@@ -136,6 +136,7 @@ def map_market_to_geo(feed: DataFrame, market_geo_map: DataFrame, rules: Rules =
             GEO_COUNT,
         ),
         rules.broadcast_max_rows,
+        rows_of=market_geo_map,
     )
     cond = feed[GEO].eqNullSafe(m["_m_code"]) & feed["internal_product_code"].eqNullSafe(m["_m_product"])
     others = [c for c in feed.columns if c != GEO]
@@ -241,14 +242,17 @@ def _entity_rollup(feed: DataFrame, geo_map: DataFrame, keys: tuple[str, ...], m
     return mapped.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def _has_split_unit(feed: DataFrame, rules: Rules) -> bool:
-    """Whether any row of ``feed`` carries a split unit: one boolean from the unit column alone."""
+def split_unit_presence(feeds: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> dict[str, bool]:
+    """Per feed, whether any row carries a split unit; one job reading only the unit columns."""
     hit = F.coalesce(F.col("unit").isin(*rules.split_units), F.lit(False))
-    row = feed.select("unit").agg(F.coalesce(F.bool_or(hit), F.lit(False)).alias("hit")).first()
-    return bool(row["hit"])
+    parts = [df.select(F.lit(name).alias("feed"), hit.alias("hit")) for name, df in feeds.items()]
+    stacked = reduce(lambda a, b: a.unionByName(b), parts)
+    found = {r["feed"]: bool(r["hit"]) for r in stacked.groupBy("feed").agg(F.bool_or("hit").alias("hit")).collect()}
+    return {name: found.get(name, False) for name in feeds}
 
 
-def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES,
+                                 has_split_unit: bool | None = None) -> DataFrame:
     """A prescriber-level activity feed summed at touchpoint-fact grain by geo.
 
     The unit rule is judged over every placed row, including rows whose other
@@ -257,10 +261,13 @@ def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rul
     which one scan of its unit column settles, and is summed in a single pass.
     Otherwise the geo-level roll-up, which is small, is materialized once and
     the rule is read from it, so the feed is still scanned and shuffled once.
+    ``has_split_unit`` passes that answer when it is already known.
     """
     grouped = _entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), drop_incomplete_early=False)
     value = F.coalesce(F.col("value"), F.lit(0.0))
-    if not _has_split_unit(feed, rules):
+    if has_split_unit is None:
+        has_split_unit = split_unit_presence({"feed": feed}, rules)["feed"]
+    if not has_split_unit:
         return grouped.where(_all_not_null(TOUCHPOINT_KEYS)).select(*TOUCHPOINT_KEYS, value.alias("value"))
     ruled = _with_rule(materialize(grouped), rules)
     value = F.when(F.col("_rule") == RULE_HALVE, value / F.lit(float(rules.split_parts))).otherwise(value)

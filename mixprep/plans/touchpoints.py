@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.execution import materialize
+from mixprep.execution import keep_small, materialize
 from mixprep.functions import half_even, week_start
 from mixprep.operators.budget import (
     FACT_COLUMNS,
@@ -28,6 +28,7 @@ from mixprep.operators.geo import (
     harmonize_entity_touchpoints,
     harmonize_market_touchpoints,
     market_code,
+    split_unit_presence,
 )
 from mixprep.operators.quality import assert_reconciled, reconcile_spend
 from mixprep.operators.sets import tag, union_by_name, union_dedup
@@ -58,17 +59,19 @@ def tv_grp_rows(tv_ratings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def harmonize_field_activity(field_calls: DataFrame, field_events: DataFrame, hcp_geo_map: DataFrame,
-                             rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return harmonize_entity_touchpoints(field_activity(field_calls, field_events), entity_geo_map(hcp_geo_map), rules)
+                             rules: Rules = DEFAULT_RULES, has_split_unit: bool | None = None) -> DataFrame:
+    return harmonize_entity_touchpoints(field_activity(field_calls, field_events), entity_geo_map(hcp_geo_map), rules,
+                                        has_split_unit)
 
 
-def harmonize_outreach(hcp_outreach: DataFrame, hcp_geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return harmonize_entity_touchpoints(hcp_outreach, entity_geo_map(hcp_geo_map), rules)
+def harmonize_outreach(hcp_outreach: DataFrame, hcp_geo_map: DataFrame, rules: Rules = DEFAULT_RULES,
+                       has_split_unit: bool | None = None) -> DataFrame:
+    return harmonize_entity_touchpoints(hcp_outreach, entity_geo_map(hcp_geo_map), rules, has_split_unit)
 
 
 def harmonize_rx_touchpoints(rx_touchpoints: DataFrame, hcp_geo_map: DataFrame,
-                             rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return harmonize_entity_touchpoints(rx_touchpoints, entity_geo_map(hcp_geo_map), rules)
+                             rules: Rules = DEFAULT_RULES, has_split_unit: bool | None = None) -> DataFrame:
+    return harmonize_entity_touchpoints(rx_touchpoints, entity_geo_map(hcp_geo_map), rules, has_split_unit)
 
 
 def harmonize_tv(tv_ratings: DataFrame, market_geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -81,10 +84,19 @@ def harmonize_digital(digital_media: DataFrame, market_geo_map: DataFrame, rules
 
 def harmonized_feeds(t: Tables, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Each activity feed harmonized to geo at fact grain, prescriptions not yet calibrated."""
+    split = split_unit_presence(
+        {
+            "field_activity": union_by_name(t.field_calls, t.field_events),
+            "hcp_outreach": t.hcp_outreach,
+            "rx_touchpoints": t.rx_touchpoints,
+        },
+        rules,
+    )
     return {
-        "field_activity": harmonize_field_activity(t.field_calls, t.field_events, t.hcp_geo_map, rules),
-        "hcp_outreach": harmonize_outreach(t.hcp_outreach, t.hcp_geo_map, rules),
-        "rx_touchpoints": harmonize_rx_touchpoints(t.rx_touchpoints, t.hcp_geo_map, rules),
+        "field_activity": harmonize_field_activity(t.field_calls, t.field_events, t.hcp_geo_map, rules,
+                                                   split["field_activity"]),
+        "hcp_outreach": harmonize_outreach(t.hcp_outreach, t.hcp_geo_map, rules, split["hcp_outreach"]),
+        "rx_touchpoints": harmonize_rx_touchpoints(t.rx_touchpoints, t.hcp_geo_map, rules, split["rx_touchpoints"]),
         "tv_ratings": harmonize_tv(t.tv_ratings, t.market_geo_map, rules),
         "digital_media": harmonize_digital(t.digital_media, t.market_geo_map, rules),
     }
@@ -140,11 +152,11 @@ def activity_facts(t: Tables, factor: float | None = None, rules: Rules = DEFAUL
 def prepared_budgets(t: Tables, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """(refreshed semester budget, cast annual budget), each computed once.
 
-    Both are spreadsheet-sized; materializing them keeps the digital-media scan
+    Both are spreadsheet-sized; keeping them keeps the digital-media scan
     behind the refresh from being repeated by every allocation step.
     """
     semester = refresh_budget(cast_semester_budget(t.spend_semester), t.digital_media, rules)
-    return materialize(semester), materialize(cast_annual_budget(t.spend_annual))
+    return keep_small(semester), keep_small(cast_annual_budget(t.spend_annual))
 
 
 def allocations(facts: DataFrame, semester_budget: DataFrame, annual_budget: DataFrame,
