@@ -65,13 +65,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return persisted
 
 
-def keep_small(df: DataFrame) -> DataFrame:
-    """Persist a spreadsheet-sized table so later steps reuse it; lost blocks are recomputed from two small scans."""
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
-
-
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs when the caller names none.
 
