@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mixprep.llm.contamination import contaminated_documents
+from mixprep.llm.exact_copies import find_exact_copies
 from mixprep.llm.language import identify_language
+from mixprep.llm.mixing import plan_mix
 from mixprep.llm.quality import classify_quality
 from mixprep.llm.toxicity import classify_toxicity
 
@@ -26,3 +30,19 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each document is of good quality, learnt from ``labels``."""
     return classify_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The words that a weighted mix of all sources takes of each document."""
+    plan = plan_mix(_table(spark, root, "documents").select("doc_id", "source", "text"))
+    return plan.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of each document, and the one of them that stays."""
+    return find_exact_copies(_table(spark, root, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return contaminated_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
