@@ -56,7 +56,7 @@ def find_contained(docs: DataFrame, items: DataFrame, settings: ContainmentSetti
     found = runs(texts).join(broadcast_if_small(sketches, settings.broadcast_rows), "hash").select("text_key", "item_id").distinct()
     candidates = stored(found, "contained-candidates")
     shingles = sized.select("item_id", "n_shingles", F.explode("hashes").alias("hash"))
-    searched = runs(texts.join(candidates.select("text_key").distinct(), "text_key", "left_semi"))
+    searched = runs(texts.join(candidates.select("text_key").distinct().hint("merge"), "text_key", "left_semi"))
     counted = (
         searched.join(broadcast_if_small(shingles, settings.broadcast_rows), "hash")
         .groupBy("text_key", "item_id", "n_shingles")
@@ -80,4 +80,4 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, settings: Containment
     """The rows of ``docs`` that contain no benchmark item."""
     found = stored(find_contained(docs, items, settings).select("text_key").distinct(), "contained-texts")
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
-    return rows.join(found, "text_key", "left_anti").select("row.*")
+    return rows.join(found.hint("merge"), "text_key", "left_anti").select("row.*")

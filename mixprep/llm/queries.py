@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,9 @@ from mixprep.llm.contamination import contaminated_documents
 from mixprep.llm.exact_copies import find_exact_copies
 from mixprep.llm.language import identify_language
 from mixprep.llm.mixing import plan_mix
+from mixprep.llm.packing import pack_documents
 from mixprep.llm.quality import classify_quality
+from mixprep.llm.repeated_passages import remove_repeated_passages
 from mixprep.llm.toxicity import classify_toxicity
 
 
@@ -46,3 +51,13 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return contaminated_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed rows of token ids; the vocabulary lies in the folder that ``TOKENIZER_DIR`` names."""
+    return pack_documents(_table(spark, root, "documents"), Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that came before, as counts and a hash."""
+    return remove_repeated_passages(_table(spark, root, "documents")).drop("kept")

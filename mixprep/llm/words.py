@@ -93,12 +93,11 @@ class Chunk:
 
 
 def text_chunks(column: pa.Array, fold_case: bool = True) -> Iterator[Chunk]:
-    """The texts of a string column in order, nulls as empty texts."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    column = column.cast(pa.large_string())
+    """The texts of a string or binary column in order, nulls as empty texts."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = column.cast(pa.large_binary() if binary else pa.large_string())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if binary else "")
     n = len(column)
     if not n:
         return
