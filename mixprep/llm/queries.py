@@ -12,6 +12,7 @@ from mixprep.llm.contamination import contaminated_documents
 from mixprep.llm.exact_copies import find_exact_copies
 from mixprep.llm.language import identify_language
 from mixprep.llm.mixing import plan_mix
+from mixprep.llm.near_copies import group_near_copies
 from mixprep.llm.packing import pack_documents
 from mixprep.llm.quality import classify_quality
 from mixprep.llm.repeated_passages import remove_repeated_passages
@@ -61,3 +62,8 @@ def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that came before, as counts and a hash."""
     return remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return group_near_copies(_table(spark, root, "documents"))
