@@ -1,8 +1,10 @@
-"""Connected components of a graph held in a table of edges."""
+"""Connected components of graphs whose edges are found by comparing what shares a signature."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixprep.llm.tables import stored
@@ -24,3 +26,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         found = after.select("node", "component")
         if after.where("changed").isEmpty():
             return found
+
+
+def connecting_links(index: DataFrame, possible: Callable[[Column, Column], Column], similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough similar pairs ``a`` and ``b`` to connect all names that similar pairs connect.
+
+    ``index`` has a row for each ``signature`` of each ``name``, with its ``rank``
+    and what is known ``about`` it. First, all names of a signature are compared
+    with the one of the highest rank. Then only names of different components are
+    still to be compared. ``possible`` tells from what is known about two names
+    whether they can be similar, and ``similar`` returns the pairs that are.
+    """
+    centres = index.groupBy("signature").agg(F.max(F.struct("rank", "name", "about")).alias("centre"))
+    met = index.join(centres, "signature").where((F.col("name") != F.col("centre.name")) & possible(F.col("about"), F.col("centre.about")))
+    pairs = stored(met.select(F.least("name", "centre.name").alias("a"), F.greatest("name", "centre.name").alias("b")).distinct(), "signature-pairs")
+    links = stored(similar(pairs), "signature-links")
+    placed = index.join(connected_components(links).withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
+    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
+    left = stored(placed.join(apart, "signature", "left_semi"), "signature-rest")
+    a, b = left.alias("a"), left.alias("b")
+    differ = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name")) & (F.col("a.component") != F.col("b.component"))
+    rest = a.join(b, differ & possible(F.col("a.about"), F.col("b.about"))).select(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
+    return links.union(similar(rest.distinct().join(pairs, ["a", "b"], "left_anti")))

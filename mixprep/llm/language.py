@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixprep.llm.labelled import bounded_sample, held_out
 from mixprep.llm.words import CLASSES, LETTER, SPACE, Chunk, text_chunks
@@ -206,13 +207,28 @@ def _whole(text: pa.Array) -> Chunk:
     return Chunk(np.frombuffer(text.buffers()[2], np.uint8)[: ends[-1]], ends)
 
 
+def keep_known_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings(), least_score: float = 0.0) -> DataFrame:
+    """The rows of ``docs`` whose language is determined with a score of at least ``least_score``; all columns stay."""
+    names = docs.columns
+    carried = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*names).alias("row"))
+    return _predict(carried, field=train(docs, settings), settings=settings, carry=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+
+
 def identify_language(docs: DataFrame, settings: LanguageSettings = LanguageSettings(), field: Field | None = None) -> DataFrame:
     """Every document's ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, the share of words expected in that language.
 
     Texts that are null or have no letter, and all texts where nothing could be
     learnt, are ``und`` with a score of 0. Repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field or train(docs, settings))
+    return _predict(docs, field or train(docs, settings), settings).withColumn("held_out", held_out("doc_id")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def _predict(docs: DataFrame, field: Field, settings: LanguageSettings, carry: bool = False) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of each row, and its column ``row`` if that is to be carried along."""
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+    carried = ["row"] if carry else []
+
+    kept = ["doc_id", "letters", *carried]
 
     def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f = shared.value
@@ -231,14 +247,15 @@ def identify_language(docs: DataFrame, settings: LanguageSettings = LanguageSett
                 scores = pa.array(np.clip(np.concatenate(share), 0, 1).astype(float))
             else:
                 lang, scores = pa.nulls(len(batch), pa.string()), pa.array(np.zeros(len(batch)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["letters"], lang, scores], ["doc_id", "letters", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), lang, scores], [*kept, "lang_pred", "score"])
 
     known = F.col("letters") & F.col("lang_pred").isNotNull()
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long"), "text", letters.alias("letters"))
-    return map_batches(rows, predictions, "doc_id long, letters boolean, lang_pred string, score double").select(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), letters.alias("letters"), *carried, "text")
+    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return map_batches(rows, predictions, schema).select(
         "doc_id",
-        held_out("doc_id").alias("held_out"),
+        *carried,
         F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(known, F.col("score")).otherwise(0.0).alias("score"),
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.llm.components import connected_components
+from mixprep.llm.components import connected_components, connecting_links
 from mixprep.llm.tables import stored
 from mixprep.llm.words import mixed, shingles, text_chunks
 from mixprep.llm.workers import map_batches
@@ -133,26 +133,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Enough links between similar sets to connect all that are connected.
-
-    First, all sets of a signature are compared with the one that has most in
-    common with others. Then only sets of different components are still to be compared.
-    """
-    index = _index(sets, settings)
+    """Enough links between similar sets to connect all that are connected."""
+    index = _index(sets, settings).select("signature", "name", (F.col("others") / F.col("n")).alias("rank"), F.struct("n", "others").alias("about"))
     possible = lambda a, b: F.least(a["others"], b["others"]) * (100 + settings.percent) >= (a["n"] + b["n"]) * settings.percent
-    member = F.struct((F.col("others") / F.col("n")).alias("share"), "name", "n", "others")
-    centres = index.groupBy("signature").agg(F.max(member).alias("centre"))
-    met = index.join(centres, "signature").where((F.col("name") != F.col("centre.name")) & possible(index, F.col("centre")))
-    pairs = stored(met.select(F.least("name", "centre.name").alias("a"), F.greatest("name", "centre.name").alias("b")).distinct(), "near-pairs")
-    links = stored(_similar(pairs, sets, settings.percent), "near-links")
-    placed = index.join(connected_components(links).withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
-    open_ = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
-    placed = stored(placed.join(open_, "signature", "left_semi"), "near-open")
-    a, b = placed.alias("a"), placed.alias("b")
-    apart = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name")) & (F.col("a.component") != F.col("b.component"))
-    bound = F.least("a.others", "b.others") * (100 + settings.percent) >= (F.col("a.n") + F.col("b.n")) * settings.percent
-    rest = a.join(b, apart & bound).select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    return links.union(_similar(rest, sets, settings.percent))
+    return connecting_links(index, possible, lambda pairs: _similar(pairs, sets, settings.percent))
 
 
 def group_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:

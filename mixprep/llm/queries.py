@@ -15,6 +15,7 @@ from mixprep.llm.mixing import plan_mix
 from mixprep.llm.near_copies import group_near_copies
 from mixprep.llm.packing import pack_documents
 from mixprep.llm.quality import classify_quality
+from mixprep.llm.repeated_lines import find_repeated_lines
 from mixprep.llm.repeated_passages import remove_repeated_passages
 from mixprep.llm.toxicity import classify_toxicity
 
@@ -67,3 +68,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_near_copies(_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of each document that came before, up to small edits."""
+    return find_repeated_lines(_table(spark, root, "documents"))
