@@ -28,22 +28,37 @@ def plain_sum(c: Column | str) -> Column:
     return F.sum(nan_to_null(c))
 
 
+#: A decimal number with an optional exponent; excludes ``nan``, ``inf`` and suffixes such as ``12d``.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,2})?$"
+
+
+def parse_number(c: Column | str) -> Column:
+    """Text as a double: surrounding blanks ignored, null when not a plain number."""
+    text = F.trim(c)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def parse_amount(c: Column | str) -> Column:
-    """Text amount as a double: surrounding white space ignored, null when not numeric."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.trim(c).try_cast("double")
+    """Text amount as a double, null when not numeric."""
+    return parse_number(c)
 
 
 def parse_code(c: Column | str) -> Column:
     """Market code stored as text (``'1062'``, ``'1062.0'``, ``' 1062'``) as a double."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.trim(c).try_cast("double")
+    return parse_number(c)
+
+
+#: Decimals that survive before rounding to whole units; what lies beyond is noise of floating-point sums.
+EXACT_DECIMALS = 4
 
 
 def half_even(c: Column | str) -> Column:
-    """Round half to even to a whole number (2.5 gives 2, 3.5 gives 4)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.bround(c, 0)
+    """Round half to even to a whole number (2.5 gives 2, 3.5 gives 4).
+
+    A sum that should end in .5 may miss it by a hair, depending on the order of
+    its rows. That noise is removed first, so reruns round alike.
+    """
+    return F.bround(F.round(c, EXACT_DECIMALS), 0)
 
 
 def ratio(num: Column, den: Column) -> Column:

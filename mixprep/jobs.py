@@ -64,9 +64,9 @@ def scan_named_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Every budget row breaking a declared rule, one row per row and rule."""
-    t = _tables(spark, root)
-    return validate_budgets(t.spend_semester, t.spend_annual)
+    """Every budget row breaking a declared rule, one row per row and rule, and one per missing column."""
+    catalog = TableCatalog.from_folder(root)
+    return validate_budgets(catalog.read_as_stored(spark, "spend_semester"), catalog.read_as_stored(spark, "spend_annual"))
 
 
 def schema_cast(spark: SparkSession, root: str) -> DataFrame:

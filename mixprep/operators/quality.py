@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixprep.execution import broadcast_if_small
-from mixprep.functions import nan_to_null, plain_sum, semester_label
+from mixprep.functions import half_even, nan_to_null, plain_sum, semester_label
 from mixprep.operators.budget import (
     PRODUCT,
     TOUCHPOINT,
@@ -185,7 +185,7 @@ def reconcile_spend(yearly_budget: DataFrame, spend: DataFrame, rules: Rules = D
     status = (
         F.when(F.col("_a").isNull(), F.lit("unallocated"))
         .when(F.col("_b").isNull(), F.lit("unbudgeted"))
-        .when(F.bround("budget", 0).eqNullSafe(F.bround("allocated", 0)), F.lit("ok"))
+        .when(half_even("budget").eqNullSafe(half_even("allocated")), F.lit("ok"))
         .otherwise(F.lit("mismatch"))
     )
     return j.select(*RECONCILE_KEYS, "budget", "allocated", status.alias("status"))

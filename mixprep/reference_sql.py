@@ -29,7 +29,7 @@ def _amount(c: str) -> str:
 
 
 def _round(x: str) -> str:
-    return f"(round_even({x}, 0) + 0.0)"
+    return f"(round_even(round({x}, 4), 0) + 0.0)"
 
 
 def _not_null(cols: str, prefix: str = "") -> str:
@@ -270,7 +270,7 @@ RECONCILE = ",\n".join(
         "coalesce(rb.internal_product_code, ra.internal_product_code) AS internal_product_code, "
         "rb.budget, ra.allocated, CASE WHEN ra.year IS NULL THEN 'unallocated' "
         "WHEN rb.year IS NULL THEN 'unbudgeted' "
-        "WHEN round_even(rb.budget, 0) = round_even(ra.allocated, 0) THEN 'ok' ELSE 'mismatch' END AS status "
+        "WHEN round_even(round(rb.budget, 4), 0) = round_even(round(ra.allocated, 4), 0) THEN 'ok' ELSE 'mismatch' END AS status "
         "FROM rb FULL JOIN ra ON rb.year = ra.year AND rb.internal_touchpoint_code = ra.internal_touchpoint_code "
         "AND rb.internal_product_code = ra.internal_product_code)",
     ]

@@ -25,7 +25,7 @@ def _violations(df: DataFrame, table_name: str, period: str, required: tuple[str
     spark = df.sparkSession
     if missing:
         return spark.createDataFrame(
-            [(table_name, "missing_column", None, None, None, None)],
+            [(table_name, "missing_column", None, None, None, None) for _ in missing],
             "table_name string, rule string, period string, internal_product_code string, "
             "internal_touchpoint_code string, total_spend string",
         )
@@ -57,8 +57,8 @@ def validate_budgets(spend_semester: DataFrame, spend_annual: DataFrame) -> Data
 
     Rules: ``null_key`` (period, product or touchpoint missing), ``bad_semester``
     (label is not H1/H2 and four digits), ``null_amount``, ``bad_amount`` (text
-    that is not a number), and ``missing_column`` once per table lacking a
-    declared column.
+    that is not a number), and ``missing_column`` once per declared column
+    that a table lacks.
     """
     return _violations(spend_semester, "spend_semester", "semester", SEMESTER_COLUMNS).unionByName(
         _violations(spend_annual, "spend_annual", "year", ANNUAL_COLUMNS)

@@ -135,13 +135,21 @@ class TableCatalog:
         except KeyError:
             raise KeyError(f"no location configured for table {name!r}") from None
 
+    def read_as_stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """One table by logical name with whatever columns it has.
+
+        CSV columns take their declared types. A header that differs from the
+        declared order, or a malformed row, fails the job when it is read.
+        """
+        reader = spark.read.format(self.fmt).options(**self.options)
+        if self.fmt == "csv":
+            reader = reader.schema(SCHEMAS[name]).options(header="true", enforceSchema="false", mode="FAILFAST")
+        return reader.load(self.location(name))
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read one table by logical name, checked against its declared schema."""
         declared = SCHEMAS[name]
-        reader = spark.read.format(self.fmt).options(**self.options)
-        if self.fmt == "csv":
-            reader = reader.schema(declared).option("header", "true")
-        df = reader.load(self.location(name))
+        df = self.read_as_stored(spark, name)
         check_schema(df, declared, name)
         return df.select(*[F.col(f.name) for f in declared.fields])
 

@@ -1,15 +1,16 @@
-"""Writing the two fact tables as one dataset, in one commit.
-
-``touchpoint_facts`` and ``sell_out_own`` are written together as partitions
-``table_name=<name>`` of a single Parquet dataset. One write is one Spark job
-with one commit, so a reader never sees a new touchpoint table next to an old
-sell-out table, and a stopped run leaves no half-written table: either the
-previous contents or nothing are visible until the commit, and a rerun replaces
-both whole.
+"""Writing the two fact tables so that readers always see a complete pair.
+
+Each run writes ``touchpoint_facts`` and ``sell_out_own`` to a new folder below
+the output path. Only when both are complete is the small file ``current``, which
+names the folder that readers follow, replaced in one step. A failed or stopped
+run therefore leaves the previous tables as they were, and tables read earlier
+stay readable after later runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,52 +71,73 @@ class NotAFactDataset(ValueError):
     """The output path holds something other than a fact-table dataset, so it is not replaced."""
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and its file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def assert_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a folder that holds anything but ``table_name=...`` partitions and marker files."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Refuse an output path that is a file, or a folder with anything but runs of this job."""
+    target, fs = _file_system(spark, path)
     if not fs.exists(target):
         return
     if fs.getFileStatus(target).isFile():
         raise NotAFactDataset(f"{path} is a file, not a fact-table dataset")
     for status in fs.listStatus(target):
         name = status.getPath().getName()
-        if not (name.startswith("table_name=") or name.startswith("_") or name.startswith(".")):
+        if not name.startswith(("run-", "current", ".")):
             raise NotAFactDataset(f"{path} holds {name!r}; only a fact-table dataset written by this job is replaced")
 
 
 def write_fact_tables(touchpoint_facts: DataFrame, sell_out_own: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with both tables in a single commit.
+    """Write both tables to a new folder below ``path``, then let readers switch to it."""
+    spark = touchpoint_facts.sparkSession
+    assert_replaceable(spark, path)
+    run = f"run-{uuid.uuid4().hex}"
+    touchpoint_facts.select(*TOUCHPOINT_COLUMNS).write.parquet(f"{path}/{run}/touchpoint_facts")
+    sell_out_own.select(*SELL_OUT_COLUMNS).write.parquet(f"{path}/{run}/sell_out_own")
+    _point_to(spark, path, run)
+
+
+def _point_to(spark: SparkSession, path: str, run: str) -> None:
+    """Replace the file ``current`` in one step."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new, fs = _file_system(spark, f"{path}/current-{run}")
+    out = fs.create(new)
+    out.write(run.encode())
+    out.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(hadoop.Path(f"{path}/current")), options)
+
 
-    Only a folder that already holds such a dataset (or nothing) is replaced.
-    """
-    assert_replaceable(touchpoint_facts.sparkSession, path)
-    (
-        stack_fact_tables(touchpoint_facts, sell_out_own)
-        .write.mode("overwrite")
-        .partitionBy("table_name")
-        .parquet(path)
-    )
+def _current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the latest complete pair of tables."""
+    return f"{path}/{spark.read.text(f'{path}/current').first().value}"
 
 
 def read_fact_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One written table, with its own columns only."""
     if name not in TABLE_COLUMNS:
         raise KeyError(f"unknown fact table {name!r}; expected one of {FACT_TABLES}")
-    return spark.read.parquet(path).where(F.col("table_name") == name).select(*TABLE_COLUMNS[name])
+    return spark.read.parquet(f"{_current(spark, path)}/{name}")
 
 
 def read_fact_tables(spark: SparkSession, path: str) -> DataFrame:
     """Both written tables stacked, as ``stack_fact_tables`` produced them."""
-    return spark.read.parquet(path).select(*STACKED_COLUMNS)
+    folder = _current(spark, path)
+    return stack_fact_tables(*(spark.read.parquet(f"{folder}/{name}") for name in FACT_TABLES))
 
 
 def sink_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per written table: rows read back and the sum of ``value`` over them."""
-    return (
-        spark.read.parquet(path)
-        .groupBy("table_name")
+    """Per written table, also an empty one: rows read back and the sum of ``value`` over them."""
+    folder = _current(spark, path)
+    reports = [
+        spark.read.parquet(f"{folder}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("value").alias("value_sum"))
-        .select("table_name", "row_count", "value_sum")
-    )
+        .select(F.lit(name).alias("table_name"), "row_count", "value_sum")
+        for name in FACT_TABLES
+    ]
+    return reports[0].unionByName(reports[1])
