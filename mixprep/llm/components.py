@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from mixprep.llm.tables import stored
 
+#: Rounds in which names are compared with one other each, before all that are left apart.
+ROUNDS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a`` to ``b``, the smallest node it is connected with, as ``component``.
@@ -31,20 +34,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def connecting_links(index: DataFrame, possible: Callable[[Column, Column], Column], similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Enough similar pairs ``a`` and ``b`` to connect all names that similar pairs connect.
 
-    ``index`` has a row for each ``signature`` of each ``name``, with its ``rank``
-    and what is known ``about`` it. First, all names of a signature are compared
-    with the one of the highest rank. Then only names of different components are
-    still to be compared. ``possible`` tells from what is known about two names
-    whether they can be similar, and ``similar`` returns the pairs that are.
+    ``index`` has a row for each ``signature`` of each ``name``, with what is known
+    ``about`` it. In a few rounds, each name is compared with one other only: the
+    one that shares signatures with most, among those of another component. Then
+    all that share a signature and are still apart are compared. ``possible`` tells
+    from what is known about two names whether they can be similar, and
+    ``similar`` returns the pairs that are.
     """
-    centres = index.groupBy("signature").agg(F.max(F.struct("rank", "name", "about")).alias("centre"))
-    met = index.join(centres, "signature").where((F.col("name") != F.col("centre.name")) & possible(F.col("about"), F.col("centre.about")))
-    pairs = stored(met.select(F.least("name", "centre.name").alias("a"), F.greatest("name", "centre.name").alias("b")).distinct(), "signature-pairs")
-    links = stored(similar(pairs), "signature-links")
-    placed = index.join(connected_components(links).withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
-    left = stored(placed.join(apart, "signature", "left_semi"), "signature-rest")
+    crowds = index.groupBy("signature").agg(F.count("*").alias("crowd"))
+    ranks = index.join(crowds, "signature").groupBy("name").agg(F.sum("crowd").alias("rank"))
+    left = stored(index.join(ranks, "name").withColumn("component", F.col("name")), "signature-names")
+    tried, links = None, None
+    for _ in range(ROUNDS):
+        centres = left.groupBy("signature").agg(F.max(F.struct("rank", "name", "about", "component")).alias("centre"))
+        met = left.join(centres, "signature").where((F.col("component") != F.col("centre.component")) & possible(F.col("about"), F.col("centre.about")))
+        chosen = met.groupBy("name").agg(F.max(F.struct("centre.rank", F.col("centre.name").alias("other"))).alias("best"))
+        pairs = chosen.select(F.least("name", "best.other").alias("a"), F.greatest("name", "best.other").alias("b")).distinct()
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "signature-pairs")
+        found = stored(similar(pairs), "signature-links")
+        tried, links = (pairs, found) if tried is None else (tried.union(pairs), links.union(found))
+        placed = left.drop("component").join(connected_components(links).withColumnRenamed("node", "name"), "name", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "name"))
+        apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
+        left = stored(placed.join(apart, "signature", "left_semi"), "signature-names")
     a, b = left.alias("a"), left.alias("b")
     differ = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name")) & (F.col("a.component") != F.col("b.component"))
     rest = a.join(b, differ & possible(F.col("a.about"), F.col("b.about"))).select(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
-    return links.union(similar(rest.distinct().join(pairs, ["a", "b"], "left_anti")))
+    return links.union(similar(rest.distinct().join(tried, ["a", "b"], "left_anti")))

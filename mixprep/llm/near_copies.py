@@ -134,7 +134,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Enough links between similar sets to connect all that are connected."""
-    index = _index(sets, settings).select("signature", "name", (F.col("others") / F.col("n")).alias("rank"), F.struct("n", "others").alias("about"))
+    index = _index(sets, settings).select("signature", "name", F.struct("n", "others").alias("about"))
     possible = lambda a, b: F.least(a["others"], b["others"]) * (100 + settings.percent) >= (a["n"] + b["n"]) * settings.percent
     return connecting_links(index, possible, lambda pairs: _similar(pairs, sets, settings.percent))
 

@@ -119,15 +119,15 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     index = stored(parts.join(shared, "signature", "left_semi").distinct(), "line-index")
     met = index.select("name").distinct().hint("merge")
     texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]), "line-texts")
-    ranked = index.select("signature", "name", F.lit(0).alias("rank"), F.struct("n").alias("about"))
-    links = connecting_links(ranked, lambda a, b: F.abs(a["n"] - b["n"]) <= settings.max_edits, lambda pairs: _similar(pairs, texts, settings.max_edits))
+    known = index.select("signature", "name", F.struct("n").alias("about"))
+    links = connecting_links(known, lambda a, b: F.abs(a["n"] - b["n"]) <= settings.max_edits, lambda pairs: _similar(pairs, texts, settings.max_edits))
     groups = connected_components(links).withColumnRenamed("node", "name")
     place = F.struct("doc_key", "line_no")
     first = lines.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(groups, "name", "left")
     first = stored(first.withColumn("component", F.coalesce("component", "name")), "line-firsts")
     heads = first.groupBy("component").agg(F.min("first").alias("head"), F.sum("n").alias("n")).where("n > 1")
-    known = first.join(heads.drop("n"), "component").select("name", "head")
-    again = lines.select("doc_key", "line_no", "name").join(known.hint("merge"), "name").where(place != F.col("head"))
+    grouped = first.join(heads.drop("n"), "component").select("name", "head")
+    again = lines.select("doc_key", "line_no", "name").join(grouped.hint("merge"), "name").where(place != F.col("head"))
     counted = again.groupBy("doc_key").agg(F.array_sort(F.collect_set("line_no")).alias("repeated"))
     n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != ""))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_key"), n_lines.cast("long").alias("n_lines"))
