@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from mixprep.llm.components import connected_components, connecting_links
@@ -46,7 +47,7 @@ def _missing(n: Column, percent: int) -> Column:
 
 def _reach(n: np.ndarray | int) -> np.ndarray | int:
     """How many shared tokens the prefixes of sets of ``n`` have to show in the first pass."""
-    return n // 20 + 1
+    return n // 10 + 1
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -95,12 +96,13 @@ def _whole(size: int):
 
 def _candidates(texts: DataFrame, described: DataFrame, settings: NearCopySettings) -> DataFrame:
     """The token sets that can have a partner: ``name`` and ``tokens``, one row for equal sets."""
-    prefixes = map_batches(texts.select("text"), _prefixes(settings.shingle_words, settings.percent), "token long, name long").repartition("token")
-    shared = prefixes.groupBy("token").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("token").hint("merge")
-    counts = prefixes.join(shared, "token", "left_semi").groupBy("name").agg(F.count_distinct("token").alias("shared"))
+    prefixes = map_batches(texts.select("text"), _prefixes(settings.shingle_words, settings.percent), "token long, name long")
+    same = W.partitionBy("token")  # a window, so that prefixes are shuffled once
+    shared = prefixes.select("*", F.min("name").over(same).alias("a"), F.max("name").over(same).alias("b")).where("a != b")
+    counts = shared.groupBy("name").agg(F.count_distinct("token").alias("shared"))
     one = described.groupBy("name").agg(F.min("doc_key").alias("doc_key"), F.first("n_shingles").alias("n"))
     smallest_partner = F.ceil(F.col("n") * settings.percent / 100)
-    chosen = counts.join(one, "name").where(F.col("shared") >= F.floor(smallest_partner / 20) + 1).select("doc_key", "name")
+    chosen = counts.join(one, "name").where(F.col("shared") >= F.floor(smallest_partner / 10) + 1).select("doc_key", "name")
     rows = texts.join(chosen.hint("merge"), "doc_key").select("name", "text")
     return stored(map_batches(rows, _whole(settings.shingle_words), "name long, tokens array<long>").dropDuplicates(["name"]), "near-sets")
 

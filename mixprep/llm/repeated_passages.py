@@ -16,6 +16,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from mixprep.llm.words import Chunk, text_chunks
@@ -161,9 +162,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     texts = docs.select(key.alias("doc_key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    phrases = map_batches(texts, _parse, "trigger long, doc_key long, phrase long").repartition("trigger")
-    again = phrases.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").hint("merge")
-    wanted = phrases.join(again, "trigger", "left_semi").groupBy("doc_key").agg(F.collect_list(F.struct("phrase", "trigger")).alias("phrases"))
+    phrases = map_batches(texts, _parse, "trigger long, doc_key long, phrase long")
+    again = phrases.withColumn("n", F.count("*").over(W.partitionBy("trigger"))).where("n > 1")
+    wanted = again.groupBy("doc_key").agg(F.collect_list(F.struct("phrase", "trigger")).alias("phrases"))
     cut = map_batches(texts.join(wanted.hint("merge"), "doc_key"), _cut_out, "trigger long, doc_key long, first long, bytes binary")
     ordered = cut.repartition("trigger").sortWithinPartitions("trigger", "doc_key", "first")
     runs = map_batches(ordered, _repeats, "doc_key long, run long").groupBy("doc_key").agg(F.collect_list("run").alias("runs"))
