@@ -1,10 +1,9 @@
 """Execution helpers: checked broadcasts, materialization, shared folders.
 
-Only three kinds of table are ever broadcast: one-row aggregates, the market
-crosswalk, and rate tables derived from the budgets. Each goes through
-``broadcast_if_small``, which counts the rows first and falls back to a
-regular (AQE-planned) join beyond the limit, so a table that grows with the
-data is never shipped to every executor unchecked.
+Only one-row aggregates, the two crosswalks and rate tables derived from the
+budgets are ever broadcast. All but the aggregates are counted first and joined
+by shuffle beyond a limit, so a table that grows with the data is never shipped
+to every executor unchecked.
 """
 
 from __future__ import annotations

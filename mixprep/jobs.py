@@ -549,3 +549,16 @@ def spend_share_by_touchpoint(spark: SparkSession, root: str) -> DataFrame:
 def trx_by_geo_week(spark: SparkSession, root: str) -> DataFrame:
     """TRx volume and value per geo, week and product."""
     return R.trx_by_geo_week(SO.sell_out_facts(_tables(spark, root)))
+
+
+def prescriber_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Prescribers reached per geo, product, touchpoint and semester, and how often."""
+    t = _tables(spark, root)
+    contacts = S.union_by_name(TP.field_activity(t.field_calls, t.field_events), t.hcp_outreach)
+    return R.prescriber_reach(contacts, G.entity_geo_map(t.hcp_geo_map))
+
+
+def media_mix_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly TRx volume and spend per touchpoint for each geo and product, without gaps."""
+    t = _tables(spark, root)
+    return R.media_mix_panel(SO.sell_out_facts(t), _checked_spend(t)[1])

@@ -1,11 +1,10 @@
 """Bringing prescriber-level and market-level feeds onto the sub-national geography.
 
 Prescriber feeds go through the entity crosswalk (``hcp_geo_map``), which grows
-with the prescriber population and is never forced into a broadcast. A single
-prescriber can hold a large share of a feed, so the entity harmonizers
-first sums each feed at its own grain per prescriber (partial aggregation runs
-before the shuffle), which bounds every prescriber to one row per fact key
-before the crosswalk join. Market feeds go through the fixed-size market
+with the prescriber population. It is broadcast while a row count allows, so the
+feeds are summed by geo before anything is shuffled. Beyond that, the rows of
+each prescriber are spread over several join keys, since a single prescriber can
+hold a large share of a feed. Market feeds go through the fixed-size market
 crosswalk, broadcast behind a row-count check, so the largest market never
 concentrates in one shuffle partition.
 
@@ -20,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.execution import broadcast_if_small, materialize, one_row
+from mixprep.execution import broadcast_if_small, has_at_most, materialize, one_row
 from mixprep.functions import nan_to_null, parse_code, plain_sum, ratio, total
 from mixprep.settings import DEFAULT_RULES, Rules
 
@@ -115,9 +114,31 @@ def map_entity_to_geo(feed: DataFrame, geo_map: DataFrame) -> DataFrame:
     return _join_entity(feed, placed, "inner")
 
 
-def match_entity_to_geo(feed: DataFrame, geo_map: DataFrame) -> DataFrame:
-    """Like ``map_entity_to_geo`` but unmatched rows are kept once, with a null geo."""
-    return _join_entity(feed, geo_map, "left")
+def place_entities(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``map_entity_to_geo``, by a join that one large prescriber does not slow down.
+
+    A crosswalk of at most ``broadcast_max_rows`` rows is broadcast. A larger one
+    is repeated for each of ``entity_spread`` salts, and a hash of the other
+    columns deals each prescriber's feed rows over them.
+    """
+    placed = geo_map.where(F.col(GEO).isNotNull())
+    if has_at_most(geo_map, rules.broadcast_max_rows):
+        return _join_entity(feed, F.broadcast(placed), "inner")
+    others = [c for c in feed.columns if c not in ("hcp_id", "internal_product_code")]
+    salted = feed.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(rules.entity_spread)).cast("int"))
+    copies = placed.select(
+        F.col("hcp_id").alias("_g_hcp"),
+        F.col("internal_product_code").alias("_g_product"),
+        F.col(GEO).alias("_g_geo"),
+        F.explode(F.sequence(F.lit(0), F.lit(rules.entity_spread - 1))).alias("_g_salt"),
+    )
+    same = (
+        salted["hcp_id"].eqNullSafe(copies["_g_hcp"])
+        & salted["internal_product_code"].eqNullSafe(copies["_g_product"])
+        & (salted["_salt"] == copies["_g_salt"])
+    )
+    joined = salted.join(copies, same).drop("_salt", "_g_hcp", "_g_product", "_g_salt")
+    return joined.withColumnRenamed("_g_geo", GEO)
 
 
 def map_market_to_geo(feed: DataFrame, market_geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -214,32 +235,15 @@ def rollup_touchpoints(df: DataFrame) -> DataFrame:
     )
 
 
-def rollup_sell_out(df: DataFrame) -> DataFrame:
-    """``value`` and ``volume`` summed at sell-out grain; incomplete keys dropped."""
-    return (
-        df.where(_all_not_null(SELL_OUT_KEYS))
-        .groupBy(*SELL_OUT_KEYS)
-        .agg(total("value").alias("value"), total("volume").alias("volume"))
-    )
-
-
 # --- composite harmonization ------------------------------------------------------
 
 
 def _entity_rollup(feed: DataFrame, geo_map: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...],
-                   drop_incomplete_early: bool) -> DataFrame:
-    """Map a prescriber feed to geo and sum it by ``keys``, keeping null-key groups.
-
-    The feed is first summed per prescriber at its own grain, so the crosswalk
-    join sees at most one row per prescriber and fact key however skewed the
-    prescribers are.
-    """
-    feed_keys = [k for k in keys if k != GEO]
-    if drop_incomplete_early:
-        feed = feed.where(_all_not_null(feed_keys))
-    per_entity = feed.groupBy("hcp_id", *feed_keys).agg(*[plain_sum(m).alias(m) for m in measures])
-    mapped = map_entity_to_geo(per_entity, geo_map)
-    return mapped.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+                   rules: Rules) -> DataFrame:
+    """Map a prescriber feed to geo and sum it by ``keys``, keeping null-key groups."""
+    columns = ["hcp_id", *[k for k in keys if k != GEO], *measures]
+    mapped = place_entities(feed.select(*columns), geo_map, rules)
+    return mapped.groupBy(*keys).agg(*[plain_sum(m).alias(m) for m in measures])
 
 
 def split_unit_presence(feeds: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> dict[str, bool]:
@@ -263,7 +267,7 @@ def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rul
     the rule is read from it, so the feed is still scanned and shuffled once.
     ``has_split_unit`` passes that answer when it is already known.
     """
-    grouped = _entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), drop_incomplete_early=False)
+    grouped = _entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), rules)
     value = F.coalesce(F.col("value"), F.lit(0.0))
     if has_split_unit is None:
         has_split_unit = split_unit_presence({"feed": feed}, rules)["feed"]
@@ -274,10 +278,10 @@ def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rul
     return ruled.where(_all_not_null(TOUCHPOINT_KEYS)).select(*TOUCHPOINT_KEYS, value.alias("value"))
 
 
-def harmonize_entity_sell_out(feed: DataFrame, geo_map: DataFrame) -> DataFrame:
+def harmonize_entity_sell_out(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A prescriber-level sell-out feed: value and volume summed at sell-out grain by geo."""
-    grouped = _entity_rollup(feed, geo_map, SELL_OUT_KEYS, ("value", "volume"), drop_incomplete_early=True)
-    return grouped.where(_all_not_null(SELL_OUT_KEYS)).select(
+    complete = feed.where(_all_not_null([k for k in SELL_OUT_KEYS if k != GEO]))
+    return _entity_rollup(complete, geo_map, SELL_OUT_KEYS, ("value", "volume"), rules).select(
         *SELL_OUT_KEYS,
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
         F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.functions import plain_sum, ratio, semester_label
+from mixprep.execution import materialize, one_row
+from mixprep.functions import nan_to_null, plain_sum, ratio, semester_label, total, week_start
 from mixprep.operators.budget import PRODUCT, TOUCHPOINT, budget_to_yearly
+from mixprep.operators.geo import place_entities
 from mixprep.settings import DEFAULT_RULES, Rules
 
 GEO = "internal_geo_code"
@@ -106,3 +108,57 @@ __all__ = [
     "weekly_spend_by_geo",
     "yearly_budget_with_actuals",
 ]
+
+
+def prescriber_reach(contacts: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many prescribers each touchpoint reached per geo, product and semester, and how often.
+
+    A prescriber is reached by a value above 0. ``reach_pct`` is their share of
+    those that the crosswalk ``geo_map`` lists for the geo and product.
+    """
+    keys = (GEO, PRODUCT, TOUCHPOINT, "unit", "semester")
+    dated = contacts.withColumn("semester", semester_label(F.col("period_start")))
+    rows = dated.select("hcp_id", PRODUCT, TOUCHPOINT, "unit", "semester", "value").where(_complete(*keys[1:]))
+    per_hcp = place_entities(rows, geo_map, rules).groupBy(*keys, "hcp_id").agg(
+        total("value").alias("contacts"), F.max(nan_to_null("value")).alias("most")
+    )
+    reached = per_hcp.groupBy(*keys).agg(
+        F.count_if((F.col("most") > 0) & F.col("hcp_id").isNotNull()).alias("reached_hcps"),
+        F.sum("contacts").alias("contacts"),
+    )
+    listed = geo_map.where(_complete(GEO, PRODUCT)).groupBy(GEO, PRODUCT).agg(F.count_distinct("hcp_id").alias("listed_hcps"))
+    return reached.join(listed, [GEO, PRODUCT]).select(
+        *keys,
+        "reached_hcps",
+        "contacts",
+        "listed_hcps",
+        ratio(F.col("reached_hcps") * 100.0, F.col("listed_hcps")).alias("reach_pct"),
+        ratio(F.col("contacts"), F.col("reached_hcps")).alias("frequency"),
+    )
+
+
+def media_mix_panel(sell_out: DataFrame, spend: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """TRx volume and spend per touchpoint for each geo, product and week, without gaps.
+
+    Every pair of geo and product has all weeks from the first to the last of
+    either source. Sub-tactics count as their parent touchpoint, and touchpoints
+    without a column of their own as ``other_spend``.
+    """
+    keys = (GEO, PRODUCT, "week_start")
+    weekly = lambda df: df.withColumn("week_start", week_start(F.col("period_start"))).where(_complete(*keys))
+    touchpoint = F.col(TOUCHPOINT)
+    for leaf, parent in rules.subtactic_parent.items():
+        touchpoint = F.when(F.col(TOUCHPOINT) == leaf, F.lit(parent)).otherwise(touchpoint)
+    named = F.when(touchpoint.isin(*rules.panel_touchpoints), touchpoint).otherwise(F.lit("other"))
+    trx = weekly(sell_out.where(F.col("channel_code") == rules.total_channel)).select(
+        *keys, F.lit("trx").alias("part"), F.col("volume").alias("amount")
+    )
+    spent = weekly(spend).select(*keys, named.alias("part"), F.col("value").alias("amount"))
+    summed = trx.unionByName(spent).groupBy(*keys, "part").agg(total("amount").alias("amount"))
+    amount = lambda part: F.sum(F.when(F.col("part") == part, F.col("amount")).otherwise(0.0))
+    columns = {"trx_volume": amount("trx")} | {f"{p}_spend": amount(p) for p in (*rules.panel_touchpoints, "other")}
+    found = materialize(summed.groupBy(*keys).agg(*[c.alias(name) for name, c in columns.items()]))
+    span = found.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    weeks = F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week_start")
+    pairs = found.select(GEO, PRODUCT).distinct().crossJoin(one_row(span)).select(GEO, PRODUCT, weeks)
+    return pairs.join(found, list(keys), "left").select(*keys, *[F.coalesce(name, F.lit(0.0)).alias(name) for name in columns])

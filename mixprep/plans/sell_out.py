@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixprep.execution import materialize
 from mixprep.functions import half_even
 from mixprep.operators.calibration import calibration_factor, scale_measures
 from mixprep.operators.geo import SELL_OUT_KEYS, entity_geo_map, harmonize_entity_sell_out
@@ -37,10 +38,13 @@ def round_nbrx(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def sell_out_facts(t: Tables, factor: float | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Benchmark and calibrated funnel stacked (not re-summed), NBRx rounded, TRx appended."""
+    """Benchmark and calibrated funnel stacked (not re-summed), NBRx rounded, TRx appended.
+
+    The geo-level rows are small and used twice, so they are computed once.
+    """
     if factor is None:
         factor = calibration_factor(t.sell_out, t.rx_funnel, rules)
     stacked = harmonize_sell_out(t.sell_out, t.hcp_geo_map).unionByName(
         harmonize_funnel(t.rx_funnel, t.hcp_geo_map, factor)
     )
-    return derive_total_channel(round_nbrx(stacked, rules), rules).select(*SELL_OUT_COLUMNS)
+    return derive_total_channel(materialize(round_nbrx(stacked, rules)), rules).select(*SELL_OUT_COLUMNS)

@@ -71,8 +71,27 @@ class Rules:
     # Touchpoint whose values are rounded to whole prescriptions.
     rounded_touchpoint: str = "prescriptions"
 
+    # Touchpoints with a spend column of their own in the media-mix panel.
+    panel_touchpoints: tuple[str, ...] = (
+        "detailing",
+        "samples",
+        "rte",
+        "lunch_learn",
+        "speaker_program",
+        "frm_visit",
+        "direct_mail",
+        "email",
+        "tv",
+        "display",
+        "search",
+        "social",
+        "online_video",
+    )
+
     # Largest row count a side may have to be broadcast to every executor.
     broadcast_max_rows: int = 1_000_000
+    # Join keys that the rows of one prescriber are spread over when the crosswalk is larger than that.
+    entity_spread: int = 16
 
     @property
     def child_to_parent_product(self) -> dict[str, str]:
