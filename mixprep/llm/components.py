@@ -31,7 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return found
 
 
-def connecting_links(index: DataFrame, possible: Callable[[Column, Column], Column], similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def differing_bits(a: Column, b: Column, numbers: int) -> Column:
+    """How many bits differ between two arrays of so many numbers."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(numbers)), F.lit(0))
+
+
+def connecting_links(
+    index: DataFrame,
+    possible: Callable[[Column, Column], Column],
+    similar: Callable[[DataFrame], DataFrame],
+    sketches: DataFrame,
+    close: Callable[[Column, Column], Column],
+) -> DataFrame:
     """Enough similar pairs ``a`` and ``b`` to connect all names that similar pairs connect.
 
     ``index`` has a row for each ``signature`` of each ``name``, with what is known
@@ -39,7 +50,9 @@ def connecting_links(index: DataFrame, possible: Callable[[Column, Column], Colu
     one that shares signatures with most, among those of another component. Then
     all that share a signature and are still apart are compared. ``possible`` tells
     from what is known about two names whether they can be similar, and
-    ``similar`` returns the pairs that are.
+    ``similar`` returns the pairs that are. The last comparison could take many
+    pairs, so ``close`` first rules out those whose ``sketch`` differs too much;
+    ``sketches`` has one for each name, and two similar names must pass.
     """
     crowds = index.groupBy("signature").agg(F.count("*").alias("crowd"))
     ranks = index.join(crowds, "signature").groupBy("name").agg(F.sum("crowd").alias("rank"))
@@ -51,13 +64,18 @@ def connecting_links(index: DataFrame, possible: Callable[[Column, Column], Colu
         chosen = met.groupBy("name").agg(F.max(F.struct("centre.rank", F.col("centre.name").alias("other"))).alias("best"))
         pairs = chosen.select(F.least("name", "best.other").alias("a"), F.greatest("name", "best.other").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "signature-pairs")
+        if pairs.isEmpty():
+            tried, links = (pairs, pairs) if tried is None else (tried, links)
+            break
         found = stored(similar(pairs), "signature-links")
         tried, links = (pairs, found) if tried is None else (tried.union(pairs), links.union(found))
         placed = left.drop("component").join(connected_components(links).withColumnRenamed("node", "name"), "name", "left")
         placed = placed.withColumn("component", F.coalesce("component", "name"))
         apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
         left = stored(placed.join(apart, "signature", "left_semi"), "signature-names")
-    a, b = left.alias("a"), left.alias("b")
+    known = left.join(sketches.select("name", "sketch"), "name").select("signature", "name", "component", F.struct("about", "sketch").alias("known"))
+    a, b = known.alias("a"), known.alias("b")
     differ = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name")) & (F.col("a.component") != F.col("b.component"))
-    rest = a.join(b, differ & possible(F.col("a.about"), F.col("b.about"))).select(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
+    can_be = possible(F.col("a.known.about"), F.col("b.known.about")) & close(F.col("a.known"), F.col("b.known"))
+    rest = a.join(b, differ & can_be).select(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
     return links.union(similar(rest.distinct().join(tried, ["a", "b"], "left_anti")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from mixprep.llm.components import connected_components, connecting_links
+from mixprep.llm.components import connected_components, connecting_links, differing_bits
 from mixprep.llm.tables import stored
 from mixprep.llm.words import mixed, shingles, text_chunks
 from mixprep.llm.workers import map_batches
@@ -40,6 +40,10 @@ class NearCopySettings:
     small: int = 40
 
 
+#: Numbers in the sketch of a set: each token flips one of their bits, so two sketches differ in no more bits than the sets in tokens.
+_SKETCH = 8
+
+
 def _missing(n: Column, percent: int) -> Column:
     """How many tokens of a set of ``n`` a similar one may lack."""
     return F.floor(n * (100 - percent) / 100)
@@ -85,17 +89,23 @@ def _prefixes(size: int, percent: int):
     return rows
 
 
+def _sketch(tokens: np.ndarray) -> list[int]:
+    bits = np.bincount(tokens & (64 * _SKETCH - 1), minlength=64 * _SKETCH) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _whole(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tolist() for s in _sets(batch["text"], size)]
-            yield pa.RecordBatch.from_arrays([batch["name"], pa.array(sets, pa.list_(pa.int64()))], ["name", "tokens"])
+            sets = list(_sets(batch["text"], size))
+            lists = [pa.array(map(f, sets), pa.list_(pa.int64())) for f in (np.ndarray.tolist, _sketch)]
+            yield pa.RecordBatch.from_arrays([batch["name"], *lists], ["name", "tokens", "sketch"])
 
     return rows
 
 
 def _candidates(texts: DataFrame, described: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """The token sets that can have a partner: ``name`` and ``tokens``, one row for equal sets."""
+    """The token sets that can have a partner: ``name``, ``tokens`` and ``sketch``, one row for equal sets."""
     prefixes = map_batches(texts.select("text"), _prefixes(settings.shingle_words, settings.percent), "token long, name long")
     same = W.partitionBy("token")  # a window, so that prefixes are shuffled once
     shared = prefixes.select("*", F.min("name").over(same).alias("a"), F.max("name").over(same).alias("b")).where("a != b")
@@ -104,7 +114,7 @@ def _candidates(texts: DataFrame, described: DataFrame, settings: NearCopySettin
     smallest_partner = F.ceil(F.col("n") * settings.percent / 100)
     chosen = counts.join(one, "name").where(F.col("shared") >= F.floor(smallest_partner / 10) + 1).select("doc_key", "name")
     rows = texts.join(chosen.hint("merge"), "doc_key").select("name", "text")
-    return stored(map_batches(rows, _whole(settings.shingle_words), "name long, tokens array<long>").dropDuplicates(["name"]), "near-sets")
+    return stored(map_batches(rows, _whole(settings.shingle_words), "name long, tokens array<long>, sketch array<long>").dropDuplicates(["name"]), "near-sets")
 
 
 def _index(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
@@ -138,7 +148,9 @@ def _links(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Enough links between similar sets to connect all that are connected."""
     index = _index(sets, settings).select("signature", "name", F.struct("n", "others").alias("about"))
     possible = lambda a, b: F.least(a["others"], b["others"]) * (100 + settings.percent) >= (a["n"] + b["n"]) * settings.percent
-    return connecting_links(index, possible, lambda pairs: _similar(pairs, sets, settings.percent))
+    apart = lambda a, b: differing_bits(a["sketch"], b["sketch"], _SKETCH) * (100 + settings.percent)
+    close = lambda a, b: apart(a, b) <= (a["about"]["n"] + b["about"]["n"]) * (100 - settings.percent)
+    return connecting_links(index, possible, lambda pairs: _similar(pairs, sets, settings.percent), sets, close)
 
 
 def group_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.llm.components import connected_components, connecting_links
+from mixprep.llm.components import connected_components, connecting_links, differing_bits
 from mixprep.llm.tables import stored
 
 
@@ -92,6 +92,12 @@ def _next(state: Column, diagonal: Column) -> Column:
     )
 
 
+def _sketch(line: Column) -> Column:
+    """64 bits, of which each character flips one. An edit thus changes two at most."""
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(c), F.lit(64)))
+    return F.array(F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c))))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """A row for each line that is not blank, with its place and its ``name``, the hash of the text."""
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
@@ -118,9 +124,11 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     shared = parts.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("signature").hint("merge")
     index = stored(parts.join(shared, "signature", "left_semi").distinct(), "line-index")
     met = index.select("name").distinct().hint("merge")
-    texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]), "line-texts")
+    texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]).withColumn("sketch", _sketch(F.col("line"))), "line-texts")
     known = index.select("signature", "name", F.struct("n").alias("about"))
-    links = connecting_links(known, lambda a, b: F.abs(a["n"] - b["n"]) <= settings.max_edits, lambda pairs: _similar(pairs, texts, settings.max_edits))
+    possible = lambda a, b: F.abs(a["n"] - b["n"]) <= settings.max_edits
+    close = lambda a, b: differing_bits(a["sketch"], b["sketch"], 1) <= 2 * settings.max_edits
+    links = connecting_links(known, possible, lambda pairs: _similar(pairs, texts, settings.max_edits), texts, close)
     groups = connected_components(links).withColumnRenamed("node", "name")
     place = F.struct("doc_key", "line_no")
     first = lines.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(groups, "name", "left")
