@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return found
 
 
-def differing_bits(a: Column, b: Column, numbers: int) -> Column:
-    """How many bits differ between two arrays of so many numbers."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(numbers)), F.lit(0))
+def differing_bits(a: Column, b: Column, places: Iterable[int]) -> Column:
+    """How many bits differ between the numbers that two arrays hold at ``places``."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in places), F.lit(0))
 
 
 def connecting_links(
@@ -42,6 +42,7 @@ def connecting_links(
     similar: Callable[[DataFrame], DataFrame],
     sketches: DataFrame,
     close: Callable[[Column, Column], Column],
+    parts: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Enough similar pairs ``a`` and ``b`` to connect all names that similar pairs connect.
 
@@ -52,7 +53,10 @@ def connecting_links(
     from what is known about two names whether they can be similar, and
     ``similar`` returns the pairs that are. The last comparison could take many
     pairs, so ``close`` first rules out those whose ``sketch`` differs too much;
-    ``sketches`` has one for each name, and two similar names must pass.
+    ``sketches`` has one for each name, and two similar names must pass. ``parts``
+    makes an array of numbers of a sketch; similar names have one in common, and
+    only names that do are compared. In the largest component of a signature,
+    names are not compared with each other.
     """
     crowds = index.groupBy("signature").agg(F.count("*").alias("crowd"))
     ranks = index.join(crowds, "signature").groupBy("name").agg(F.sum("crowd").alias("rank"))
@@ -73,9 +77,17 @@ def connecting_links(
         placed = placed.withColumn("component", F.coalesce("component", "name"))
         apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
         left = stored(placed.join(apart, "signature", "left_semi"), "signature-names")
-    known = left.join(sketches.select("name", "sketch"), "name").select("signature", "name", "component", F.struct("about", "sketch").alias("known"))
-    a, b = known.alias("a"), known.alias("b")
-    differ = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.name") < F.col("b.name")) & (F.col("a.component") != F.col("b.component"))
-    can_be = possible(F.col("a.known.about"), F.col("b.known.about")) & close(F.col("a.known"), F.col("b.known"))
-    rest = a.join(b, differ & can_be).select(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
-    return links.union(similar(rest.distinct().join(tried, ["a", "b"], "left_anti")))
+    sizes = left.groupBy("signature", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("signature").agg(F.max_by("component", "size").alias("largest"))
+    known = left.join(largest, "signature").join(sketches.select("name", "sketch"), "name")
+    known = known.select("signature", "name", "component", (F.col("component") == F.col("largest")).alias("most"), F.struct("about", "sketch").alias("known"))
+    keys = ["signature"]
+    if parts:
+        known, keys = known.withColumn("part", F.explode(parts(F.col("known.sketch")))), ["signature", "part"]
+    a = known.where("not most").select(*keys, *[F.col(c).alias(f"a_{c}") for c in ("name", "component", "known")])
+    b = known.select(*keys, *[F.col(c).alias(f"b_{c}") for c in ("name", "component", "known", "most")])
+    once = (F.col("a_component") != F.col("b_component")) & (F.col("b_most") | (F.col("a_name") < F.col("b_name")))
+    can_be = possible(F.col("a_known.about"), F.col("b_known.about")) & close(F.col("a_known"), F.col("b_known"))
+    rest = a.join(b, keys).where(once & can_be).select(F.least("a_name", "b_name").alias("a"), F.greatest("a_name", "b_name").alias("b"))
+    pairs = stored(rest.distinct().join(tried, ["a", "b"], "left_anti"), "signature-pairs")
+    return links.union(stored(similar(pairs), "signature-links"))

@@ -148,7 +148,7 @@ def _links(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Enough links between similar sets to connect all that are connected."""
     index = _index(sets, settings).select("signature", "name", F.struct("n", "others").alias("about"))
     possible = lambda a, b: F.least(a["others"], b["others"]) * (100 + settings.percent) >= (a["n"] + b["n"]) * settings.percent
-    apart = lambda a, b: differing_bits(a["sketch"], b["sketch"], _SKETCH) * (100 + settings.percent)
+    apart = lambda a, b: differing_bits(a["sketch"], b["sketch"], range(_SKETCH)) * (100 + settings.percent)
     close = lambda a, b: apart(a, b) <= (a["about"]["n"] + b["about"]["n"]) * (100 - settings.percent)
     return connecting_links(index, possible, lambda pairs: _similar(pairs, sets, settings.percent), sets, close)
 

@@ -92,10 +92,36 @@ def _next(state: Column, diagonal: Column) -> Column:
     )
 
 
+#: Numbers by which pairs of characters are dealt over the bits of a sketch, each for a number of its own.
+_MODULI = (64, 61, 59)
+
+
 def _sketch(line: Column) -> Column:
-    """64 bits, of which each character flips one. An edit thus changes two at most."""
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(c), F.lit(64)))
-    return F.array(F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c))))
+    """Each character flips a bit of the first number, each character with the one before it a bit of every other."""
+    zero = F.lit(0).cast("long")
+    flip = lambda bits, at, n: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(at, F.lit(n))))
+    names = [f"pairs_{n}" for n in _MODULI]
+    start = F.struct(zero.alias("letters"), *[zero.alias(k) for k in names], F.lit(0).alias("last"))
+
+    def step(s: Column, c: Column) -> Column:
+        pairs = [flip(s[k], s["last"] * 37 + F.ascii(c), n).alias(k) for k, n in zip(names, _MODULI, strict=True)]
+        return F.struct(flip(s["letters"], F.ascii(c), 64).alias("letters"), *pairs, F.ascii(c).alias("last"))
+
+    return F.aggregate(F.split(line, ""), start, step, lambda s: F.array(s["letters"], *[s[k] for k in names]))
+
+
+def _close(a: Column, b: Column, max_edits: int) -> Column:
+    """False only for sketches of lines further apart: an edit changes up to two characters and four pairs."""
+    near = differing_bits(a, b, [0]) <= 2 * max_edits
+    for place in range(1, len(_MODULI) + 1):
+        near &= differing_bits(a, b, [place]) <= 4 * max_edits
+    return near
+
+
+def _parts(sketch: Column, n: int) -> Column:
+    """The characters' bits of a sketch dealt over ``n`` numbers, one more than similar lines differ in, so that one is equal."""
+    masks = [sum(1 << i for i in range(k, 63, n)) for k in range(n)]
+    return F.array(*[F.xxhash64(F.lit(k), F.get(sketch, F.lit(0)).bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks)])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -106,8 +132,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    characters = lambda side: texts.select(F.col("name").alias(side), F.split("line", "").alias(f"{side}_line"))
-    both = pairs.join(characters("a"), "a").join(characters("b"), "b")
+    known = lambda side: texts.select(F.col("name").alias(side), F.split("line", "").alias(f"{side}_line"), F.col("sketch").alias(f"{side}_sketch"))
+    both = pairs.join(known("a"), "a").join(known("b"), "b").where(_close(F.col("a_sketch"), F.col("b_sketch"), max_edits))
     return both.where(edit_distance(F.col("a_line"), F.col("b_line"), max_edits) <= max_edits).select("a", "b")
 
 
@@ -120,15 +146,15 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     """
     lines = _lines(docs)
     near = lines.where(F.length("line") >= settings.min_characters)
-    parts = near.select("name", F.length("line").alias("n"), F.explode(signatures(F.col("line"), settings.max_edits)).alias("signature")).repartition("signature")
+    parts = near.select("name", F.explode(signatures(F.col("line"), settings.max_edits)).alias("signature")).repartition("signature")
     shared = parts.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("signature").hint("merge")
     index = stored(parts.join(shared, "signature", "left_semi").distinct(), "line-index")
     met = index.select("name").distinct().hint("merge")
     texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]).withColumn("sketch", _sketch(F.col("line"))), "line-texts")
-    known = index.select("signature", "name", F.struct("n").alias("about"))
-    possible = lambda a, b: F.abs(a["n"] - b["n"]) <= settings.max_edits
-    close = lambda a, b: differing_bits(a["sketch"], b["sketch"], 1) <= 2 * settings.max_edits
-    links = connecting_links(known, possible, lambda pairs: _similar(pairs, texts, settings.max_edits), texts, close)
+    known = index.withColumn("about", F.lit(True))  # a signature tells the length already
+    possible = lambda a, b: a & b
+    close = lambda a, b: _close(a["sketch"], b["sketch"], settings.max_edits)
+    links = connecting_links(known, possible, lambda pairs: _similar(pairs, texts, settings.max_edits), texts, close, lambda sketch: _parts(sketch, 2 * settings.max_edits + 1))
     groups = connected_components(links).withColumnRenamed("node", "name")
     place = F.struct("doc_key", "line_no")
     first = lines.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(groups, "name", "left")
