@@ -42,7 +42,6 @@ def connecting_links(
     similar: Callable[[DataFrame], DataFrame],
     sketches: DataFrame,
     close: Callable[[Column, Column], Column],
-    parts: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Enough similar pairs ``a`` and ``b`` to connect all names that similar pairs connect.
 
@@ -53,10 +52,8 @@ def connecting_links(
     from what is known about two names whether they can be similar, and
     ``similar`` returns the pairs that are. The last comparison could take many
     pairs, so ``close`` first rules out those whose ``sketch`` differs too much;
-    ``sketches`` has one for each name, and two similar names must pass. ``parts``
-    makes an array of numbers of a sketch; similar names have one in common, and
-    only names that do are compared. In the largest component of a signature,
-    names are not compared with each other.
+    ``sketches`` has one for each name, and two similar names must pass. In the
+    largest component of a signature, names are not compared with each other.
     """
     crowds = index.groupBy("signature").agg(F.count("*").alias("crowd"))
     ranks = index.join(crowds, "signature").groupBy("name").agg(F.sum("crowd").alias("rank"))
@@ -81,13 +78,10 @@ def connecting_links(
     largest = sizes.groupBy("signature").agg(F.max_by("component", "size").alias("largest"))
     known = left.join(largest, "signature").join(sketches.select("name", "sketch"), "name")
     known = known.select("signature", "name", "component", (F.col("component") == F.col("largest")).alias("most"), F.struct("about", "sketch").alias("known"))
-    keys = ["signature"]
-    if parts:
-        known, keys = known.withColumn("part", F.explode(parts(F.col("known.sketch")))), ["signature", "part"]
-    a = known.where("not most").select(*keys, *[F.col(c).alias(f"a_{c}") for c in ("name", "component", "known")])
-    b = known.select(*keys, *[F.col(c).alias(f"b_{c}") for c in ("name", "component", "known", "most")])
+    a = known.where("not most").select("signature", *[F.col(c).alias(f"a_{c}") for c in ("name", "component", "known")])
+    b = known.select("signature", *[F.col(c).alias(f"b_{c}") for c in ("name", "component", "known", "most")])
     once = (F.col("a_component") != F.col("b_component")) & (F.col("b_most") | (F.col("a_name") < F.col("b_name")))
     can_be = possible(F.col("a_known.about"), F.col("b_known.about")) & close(F.col("a_known"), F.col("b_known"))
-    rest = a.join(b, keys).where(once & can_be).select(F.least("a_name", "b_name").alias("a"), F.greatest("a_name", "b_name").alias("b"))
+    rest = a.join(b, "signature").where(once & can_be).select(F.least("a_name", "b_name").alias("a"), F.greatest("a_name", "b_name").alias("b"))
     pairs = stored(rest.distinct().join(tried, ["a", "b"], "left_anti"), "signature-pairs")
     return links.union(stored(similar(pairs), "signature-links"))

@@ -1,15 +1,19 @@
-"""Lines that repeat across documents, up to a few edits, by a segment-partition join.
-
-A line is cut into one segment more than the edits allowed, so a line within
-that distance keeps at least one of them whole, moved by no more than the edits
-on its left and right permit. Each line therefore looks for the segments of
-equally long and slightly shorter lines at those places only. Lines that share
-one are compared by a banded, bit-parallel edit distance.
+"""Lines that repeat across documents, up to edits in a share of their characters.
+
+Short lines meet by a segment-partition join. A line is cut into one segment
+more than the edits allowed, so a line within that distance keeps at least one
+of them whole, moved by no more than the edits on its left and right permit.
+Each line therefore looks for the segments of equally long and slightly shorter
+lines at those places only. The edits allowed grow with the length, so lines are
+cut in length bands, and near a border in both. Longer lines would need too many
+segments: they meet by runs of words that they have in common. Lines that meet
+are compared by a banded edit distance, bit-parallel for short lines.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +24,28 @@ from mixprep.llm.tables import stored
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Lines of ``min_characters`` and more are copies within ``max_edits``; shorter ones if they are equal."""
+    """Lines of ``min_characters`` and more are copies within ``max_edits``, or ``percent`` of the longer one's characters if that is more.
+
+    Shorter lines are copies if they are equal. From ``run_characters`` on, more
+    than ``max_edits`` are sure to be found only if ``run_words`` words in a row
+    are equal, and twice as many from ``long_characters`` on.
+    """
 
     max_edits: int = 2
     min_characters: int = 20
+    percent: int = 10
+    run_characters: int = 60
+    run_words: int = 4
+    long_characters: int = 150
+
+    def edits(self, length: Column) -> Column:
+        """The edits allowed between two lines, the longer of which has ``length`` characters."""
+        return F.greatest(F.lit(self.max_edits), F.floor(length * self.percent / 100).cast("int"))
+
+    @property
+    def most_short_edits(self) -> int:
+        """The edits allowed in the longest lines that need no run of words."""
+        return max(self.max_edits, (self.run_characters - 1) * self.percent // 100)
 
 
 #: Rows of the edit matrix that the bits of a number cover; the lowest hold back what lies above the band.
@@ -33,17 +55,22 @@ _ALL = (1 << _ROWS) - 1
 
 def signatures(line: Column, max_edits: int) -> Column:
     """Hashes of the segments of ``line``, and of its parts that can be segments of lines up to ``max_edits`` shorter."""
-    parts, length, found = max_edits + 1, F.length(line), []
-    for shorter in range(max_edits + 1):
-        other = length - shorter
+    parts, length = max_edits + 1, F.length(line)
+    places = [
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(k).alias("k"), F.lit(moved).alias("moved"))
+        for shorter in range(parts)
+        for k in range(parts)
+        for moved in range(max(-k, shorter - (max_edits - k)), min(k, shorter + max_edits - k) + 1)
+    ]
+
+    def signature(place: Column) -> Column:
+        other, k = length - place["shorter"], place["k"]
         size = F.floor(other / parts).cast("int")
         longer = F.pmod(other, F.lit(parts))  # so many segments at the end have a character more
-        for k in range(parts):
-            extra = F.greatest(longer - (parts - k), F.lit(0))
-            start, width = size * k + extra + 1, size + (longer >= parts - k).cast("int")
-            for moved in range(max(-k, shorter - (max_edits - k)), min(k, shorter + max_edits - k) + 1):
-                found.append(F.xxhash64(other, F.lit(k), F.substring(line, start + moved, width)))
-    return F.array_distinct(F.array(*found))
+        start = size * k + F.greatest(longer - (parts - k), F.lit(0)) + 1
+        return F.xxhash64(other, k, F.substring(line, start + place["moved"], size + (longer >= parts - k).cast("int")))
+
+    return F.array_distinct(F.transform(F.array(*places), signature))
 
 
 def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
@@ -110,7 +137,7 @@ def _sketch(line: Column) -> Column:
     return F.aggregate(F.split(line, ""), start, step, lambda s: F.array(s["letters"], *[s[k] for k in names]))
 
 
-def _close(a: Column, b: Column, max_edits: int) -> Column:
+def _close(a: Column, b: Column, max_edits: Column | int) -> Column:
     """False only for sketches of lines further apart: an edit changes up to two characters and four pairs."""
     near = differing_bits(a, b, [0]) <= 2 * max_edits
     for place in range(1, len(_MODULI) + 1):
@@ -118,12 +145,6 @@ def _close(a: Column, b: Column, max_edits: int) -> Column:
     return near
 
 
-def _parts(sketch: Column, n: int) -> Column:
-    """The characters' bits of a sketch dealt over ``n`` numbers, one more than similar lines differ in, so that one is equal."""
-    masks = [sum(1 << i for i in range(k, 63, n)) for k in range(n)]
-    return F.array(*[F.xxhash64(F.lit(k), F.get(sketch, F.lit(0)).bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks)])
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """A row for each line that is not blank, with its place and its ``name``, the hash of the text."""
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
@@ -131,10 +152,46 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "").withColumn("name", F.xxhash64("line"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    known = lambda side: texts.select(F.col("name").alias(side), F.split("line", "").alias(f"{side}_line"), F.col("sketch").alias(f"{side}_sketch"))
-    both = pairs.join(known("a"), "a").join(known("b"), "b").where(_close(F.col("a_sketch"), F.col("b_sketch"), max_edits))
-    return both.where(edit_distance(F.col("a_line"), F.col("b_line"), max_edits) <= max_edits).select("a", "b")
+#: Where words end: at white space, and after each character of scripts that put none between words.
+_BREAKS = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def _runs(words: Column, size: int, window: int) -> Column:
+    """Hashes of runs of ``size`` words, the smallest of each ``window`` in a row: equal stretches of ``size + window - 1`` words share one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+    if window == 1:
+        return F.array_distinct(hashes)
+    least = lambda h: F.transform(F.sequence(F.lit(1), F.greatest(F.size(h) - window + 1, F.lit(1))), lambda i: F.array_min(F.slice(h, i, window)))
+    return F.array_distinct(F.element_at(F.transform(F.array(hashes), least), 1))
+
+
+def _signatures(near: DataFrame, settings: LineSettings) -> DataFrame:
+    """``signature``, ``name`` and ``length`` of lines: two that are copies share a signature."""
+    length, run = F.col("length"), settings.run_words
+    sized = near.select("name", "line", F.length("line").alias("length"))
+    lines = sized.withColumn("words", F.split("line", _BREAKS))
+    border = lambda n: n - n * settings.percent // 100 - 1  # a line of n characters can be a copy of one this long
+    middle = F.when(length.between(border(settings.run_characters), settings.long_characters - 1), _runs(F.col("words"), run, 1))
+    long = F.when(length >= border(settings.long_characters), _runs(F.col("words"), run + 1, run))
+    none = F.array().cast("array<bigint>")
+    found = [lines.select("name", "length", F.explode(F.concat(F.coalesce(middle, none), F.coalesce(long, none))).alias("signature"))]
+    # max_edits leave a run whole in lines of more words than this
+    few = stored(lines.where((length < settings.run_characters) | (F.size("words") < 6 * run + 3)).select("name", "line", "length").dropDuplicates(["name"]), "line-short")
+    found.append(few.select("name", "length", F.explode(signatures(F.col("line"), settings.max_edits)).alias("signature")))
+    for edits in range(settings.max_edits + 1, settings.most_short_edits + 1):
+        longer = (settings.edits(length) <= edits) & (settings.edits(length + edits) >= edits)
+        found.append(few.where(longer).select("name", "length", F.explode(signatures(F.col("line"), edits)).alias("signature")))
+    return reduce(DataFrame.union, found)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    known = lambda side: texts.select(F.col("name").alias(side), F.col("line").alias(f"{side}_line"))
+    a, b = F.col("a_line"), F.col("b_line")
+    longer = F.greatest(F.length(a), F.length(b))
+    short = edit_distance(F.split(a, ""), F.split(b, ""), settings.most_short_edits) <= settings.edits(longer)
+    long = F.call_function("levenshtein", a, b, settings.edits(longer)) >= 0  # -1 beyond the edits allowed
+    return pairs.join(known("a"), "a").join(known("b"), "b").where(F.when(longer < settings.run_characters, short).otherwise(long)).select("a", "b")
 
 
 def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -146,15 +203,16 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     """
     lines = _lines(docs)
     near = lines.where(F.length("line") >= settings.min_characters)
-    parts = near.select("name", F.explode(signatures(F.col("line"), settings.max_edits)).alias("signature")).repartition("signature")
+    parts = _signatures(near, settings).repartition("signature")
     shared = parts.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("signature").hint("merge")
     index = stored(parts.join(shared, "signature", "left_semi").distinct(), "line-index")
     met = index.select("name").distinct().hint("merge")
-    texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]).withColumn("sketch", _sketch(F.col("line"))), "line-texts")
-    known = index.withColumn("about", F.lit(True))  # a signature tells the length already
-    possible = lambda a, b: a & b
-    close = lambda a, b: _close(a["sketch"], b["sketch"], settings.max_edits)
-    links = connecting_links(known, possible, lambda pairs: _similar(pairs, texts, settings.max_edits), texts, close, lambda sketch: _parts(sketch, 2 * settings.max_edits + 1))
+    sketch = F.when(F.length("line") < settings.long_characters, _sketch(F.col("line")))  # tells little about longer lines
+    texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]).withColumn("sketch", sketch), "line-texts")
+    known = index.select("signature", "name", F.col("length").alias("about"))
+    possible = lambda a, b: F.abs(a - b) <= settings.edits(F.greatest(a, b))
+    close = lambda a, b: F.coalesce(_close(a["sketch"], b["sketch"], settings.edits(F.greatest(a["about"], b["about"]))), F.lit(True))
+    links = connecting_links(known, possible, lambda pairs: _similar(pairs, texts, settings), texts, close)
     groups = connected_components(links).withColumnRenamed("node", "name")
     place = F.struct("doc_key", "line_no")
     first = lines.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(groups, "name", "left")

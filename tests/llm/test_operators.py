@@ -156,6 +156,16 @@ def test_repeated_lines(spark, none):
     assert find_repeated_lines(none).count() == 0
 
 
+def test_repeated_lines_with_changed_words(spark):
+    rows = []
+    for i, n in enumerate((7, 9, 10, 24, 25, 26, 60, 200)):  # lines of 41 to 1199 characters, around the borders of the length bands
+        line = words(50 + i, n).split()
+        changed = [w if k % 24 != n // 2 % 24 else w[:2] + "xyz" for k, w in enumerate(line)]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(changed))]
+    found = by_id(find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(found[i].repeated == [0] * (i % 2) for i in range(len(rows)))
+
+
 def test_edit_distance_matches_the_full_matrix(spark):
     choose, rows = random.Random(3), []
     for _ in range(400):
