@@ -21,6 +21,15 @@ def bounded_sample(df: DataFrame, max_rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(steps)) < int(share * steps))
 
 
+def sample_of_each(df: DataFrame, group: str, max_rows: int, least: int) -> DataFrame:
+    """Like :func:`bounded_sample`, but with about ``least`` rows of each value of ``group``, or all where there are fewer."""
+    sizes = df.groupBy(group).agg(F.count("*").alias("rows_of_group"))
+    share = F.greatest(F.lit(max_rows / max(df.count(), 1)), least / F.col("rows_of_group"))
+    steps = 1 << 30
+    chosen = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(steps)) < share * steps
+    return df.join(F.broadcast(sizes), group).where(chosen).select(df.columns)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of at most about ``max_rows`` labelled documents that are not held out.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixprep.llm.labelled import bounded_sample, held_out
+from mixprep.llm.labelled import held_out, sample_of_each
 from mixprep.llm.words import CLASSES, LETTER, SPACE, Chunk, text_chunks
 from mixprep.llm.workers import map_batches
 
@@ -29,9 +29,13 @@ BLOCK = 32
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """Learning uses up to ``excerpts`` blocks of words from each of about ``max_training_rows`` documents."""
+    """Learning uses up to ``excerpts`` blocks of words from each of about ``max_training_rows`` documents.
+
+    Rare languages add to these, so that each has about ``least_of_language`` documents, or all it has.
+    """
 
     max_training_rows: int = 2_000
+    least_of_language: int = 100
     excerpts: int = 6
     bits: int = 17
     steps: int = 20
@@ -183,7 +187,7 @@ def train(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> F
     anew with their neighbours, and the field learns from these labels.
     """
     known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-    sample = bounded_sample(known, settings.max_training_rows)
+    sample = sample_of_each(known, "lang", settings.max_training_rows, settings.least_of_language)
     rows = map_batches(sample.select("text", "lang"), _excerpts(settings), "text string, lang string").toArrow().sort_by([("text", "ascending"), ("lang", "ascending")])
     langs = rows["lang"].to_pylist()
     languages = tuple(sorted(set(langs)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mixprep.llm.contamination import contaminated_documents, remove_contaminated
 from mixprep.llm.exact_copies import find_exact_copies
-from mixprep.llm.language import identify_language, keep_known_languages
+from mixprep.llm.language import LanguageSettings, identify_language, keep_known_languages, train
 from mixprep.llm.mixing import mix, plan_mix
 from mixprep.llm.near_copies import drop_near_copies, group_near_copies
 from mixprep.llm.packing import Encoder, PackSettings, pack_documents
@@ -91,6 +91,11 @@ def test_language_of_switching_texts(spark, docs, none):
     assert {r.doc_id for r in keep_known_languages(docs).collect()} == {1, 2, 3, 7, 9, None}
 
 
+def test_rare_languages_are_learnt(spark):
+    made = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.when(F.col("id") < 8, "rare").otherwise("common").alias("lang"))
+    assert train(made, LanguageSettings(max_training_rows=20, steps=1)).languages == ("common", "rare")
+
+
 def test_exact_copies(docs, none):
     found = by_id(find_exact_copies(docs))
     assert found[2].keep_id == 1 and found[2].group_size == 2 and not found[2].kept and found[1].kept
