@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,11 +211,21 @@ def _whole(text: pa.Array) -> Chunk:
     return Chunk(np.frombuffer(text.buffers()[2], np.uint8)[: ends[-1]], ends)
 
 
+def _has_letters() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def keep_known_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings(), least_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` whose language is determined with a score of at least ``least_score``; all columns stay."""
+    """The rows of ``docs`` whose language is determined with a score of at least ``least_score``; all columns stay.
+
+    By default only texts without letters are rejected. So they are, too, where no language could be learnt.
+    """
     names = docs.columns
+    field = train(docs, settings)
+    if not field.languages:
+        return docs.where(_has_letters())
     carried = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*names).alias("row"))
-    return _predict(carried, field=train(docs, settings), settings=settings, carry=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    return _predict(carried, field=field, settings=settings, carry=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
 
 
 def identify_language(docs: DataFrame, settings: LanguageSettings = LanguageSettings(), field: Field | None = None) -> DataFrame:
@@ -254,8 +264,7 @@ def _predict(docs: DataFrame, field: Field, settings: LanguageSettings, carry: b
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), lang, scores], [*kept, "lang_pred", "score"])
 
     known = F.col("letters") & F.col("lang_pred").isNotNull()
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), letters.alias("letters"), *carried, "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _has_letters().alias("letters"), *carried, "text")
     schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return map_batches(rows, predictions, schema).select(
         "doc_id",

@@ -96,6 +96,11 @@ def test_rare_languages_are_learnt(spark):
     assert train(made, LanguageSettings(max_training_rows=20, steps=1)).languages == ("common", "rare")
 
 
+def test_texts_stay_if_no_language_can_be_learnt(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in keep_known_languages(unlabelled).collect()} == {1, 2, 3, 7, 9, None}
+
+
 def test_exact_copies(docs, none):
     found = by_id(find_exact_copies(docs))
     assert found[2].keep_id == 1 and found[2].group_size == 2 and not found[2].kept and found[1].kept
