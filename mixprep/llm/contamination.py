@@ -8,6 +8,7 @@ long the document is, and none is missed. Exact containment then decides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +30,19 @@ class ContainmentSettings:
     broadcast_rows: int = 2_000_000
 
 
-def shingle_hashes(text: Column, size: int) -> Column:
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingle_hashes(text: Column, size: int, shorter: Sequence[int] = ()) -> Column:
     """Distinct hashes of all runs of ``size`` words, by letters and digits in lower case.
 
-    Fewer words count as one run; without words the array is empty.
+    Fewer words count as one run; without words the array is empty. Runs of the ``shorter`` sizes are added.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - size + 1, F.lit(1)))
-    runs = lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, size)))
-    made = F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, F.array_distinct(runs(w))).otherwise(F.array().cast("array<bigint>")))
+    starts = lambda w, n: F.sequence(F.lit(1), F.greatest(F.size(w) - n + 1, F.lit(1)))
+    runs = lambda w, n: F.transform(starts(w, n), lambda i: F.xxhash64(F.slice(w, i, n)))
+    every = lambda w: F.concat(*[runs(w, n) for n in (size, *shorter)])
+    made = F.transform(F.array(_words(text)), lambda w: F.when(F.size(w) > 0, F.array_distinct(every(w))).otherwise(F.array().cast("array<bigint>")))
     return F.element_at(made, 1)
 
 
@@ -45,14 +50,17 @@ def find_contained(docs: DataFrame, items: DataFrame, settings: ContainmentSetti
     """Pairs of a text, as ``text_key``, and the ``item_id`` it contains, with ``n_shingles`` of the item and ``n_found``.
 
     Equal texts share a key, see :func:`text_key`. Null and empty texts contain nothing, and such items are nowhere contained.
+    An item of fewer words than a run has is one run of its own length, and looked for as such.
     """
+    n_words = F.size(_words(F.col("text")))
+    shorter = sorted(r.n for r in items.select(n_words.alias("n")).where(F.col("n").between(1, settings.shingle_words - 1)).distinct().collect())
     sized = items.select("item_id", shingle_hashes(F.col("text"), settings.shingle_words).alias("hashes")).where(F.size("hashes") > 0)
     sized = sized.withColumn("n_shingles", F.size("hashes"))
     largest = F.pow(F.lit(2), F.ceil(F.log2("n_shingles")))
     enough = F.floor(largest * (100 - settings.percent) / 100).cast("int") + 1
     sketches = sized.select("item_id", F.explode(F.slice(F.array_sort("hashes"), F.lit(1), enough)).alias("hash"))
     texts = docs.select(text_key().alias("text_key"), "text")
-    runs = lambda df: df.select("text_key", F.explode(shingle_hashes(F.col("text"), settings.shingle_words)).alias("hash"))
+    runs = lambda df: df.select("text_key", F.explode(shingle_hashes(F.col("text"), settings.shingle_words, shorter)).alias("hash"))
     found = runs(texts).join(broadcast_if_small(sketches, settings.broadcast_rows), "hash").select("text_key", "item_id").distinct()
     candidates = stored(found, "contained-candidates")
     shingles = sized.select("item_id", "n_shingles", F.explode("hashes").alias("hash"))

@@ -123,6 +123,11 @@ def test_contamination(spark, docs, none):
     assert contaminated_documents(none, items).count() == 0 and remove_contaminated(docs, items.limit(0)).count() == len(ODD)
 
 
+def test_short_items_are_found_inside_longer_texts(spark, docs):
+    items = spark.createDataFrame([(1, " ".join(words(5, 30).split()[7:10])), (2, "and more"), (3, "more and")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()} == {(9, 1), (9, 2)}
+
+
 def test_mix_meets_its_targets(spark, docs, none):
     rows = [(i, words(i, 5 + i % 90), f"s{i % 3}" if i % 7 else None) for i in range(900)]
     made = spark.createDataFrame(rows, "doc_id long, text string, source string")
