@@ -72,8 +72,8 @@ def _describe(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), _name(s)) for s in _sets(batch["text"], size)]
-            columns = [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "name"])
+            columns = [batch["doc_key"], batch["text_hash"], pa.array([n for n, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_key", "text_hash", "n_shingles", "name"])
 
     return rows
 
@@ -110,10 +110,10 @@ def _candidates(texts: DataFrame, described: DataFrame, settings: NearCopySettin
     same = W.partitionBy("token")  # a window, so that prefixes are shuffled once
     shared = prefixes.select("*", F.min("name").over(same).alias("a"), F.max("name").over(same).alias("b")).where("a != b")
     counts = shared.groupBy("name").agg(F.count_distinct("token").alias("shared"))
-    one = described.groupBy("name").agg(F.min("doc_key").alias("doc_key"), F.first("n_shingles").alias("n"))
+    one = described.groupBy("name").agg(F.min(F.struct("doc_key", "text_hash")).alias("row"), F.first("n_shingles").alias("n"))
     smallest_partner = F.ceil(F.col("n") * settings.percent / 100)
-    chosen = counts.join(one, "name").where(F.col("shared") >= F.floor(smallest_partner / 10) + 1).select("doc_key", "name")
-    rows = texts.join(chosen.hint("merge"), "doc_key").select("name", "text")
+    chosen = counts.join(one, "name").where(F.col("shared") >= F.floor(smallest_partner / 10) + 1).select("row.*", "name")
+    rows = texts.join(chosen.hint("merge"), ["doc_key", "text_hash"]).select("name", "text")  # ids can be null or shared
     return stored(map_batches(rows, _whole(settings.shingle_words), "name long, tokens array<long>, sketch array<long>").dropDuplicates(["name"]), "near-sets")
 
 
@@ -161,8 +161,8 @@ def group_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySett
     """
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.withColumnRenamed("doc_key", "doc_id")
-    described = stored(map_batches(rows, _describe(settings.shingle_words), "doc_id long, n_shingles long, name long").withColumnRenamed("doc_id", "doc_key"), "near-names")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    described = stored(map_batches(texts, _describe(settings.shingle_words), "doc_key long, text_hash long, n_shingles long, name long"), "near-names")
     sets = _candidates(texts, described.where("n_shingles > 0"), settings)
     components = connected_components(_links(sets, settings)).withColumnRenamed("node", "name")
     filled = described.where("n_shingles > 0").join(components, "name", "left").withColumn("component", F.coalesce("component", "name"))

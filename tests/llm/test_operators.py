@@ -116,6 +116,12 @@ def test_near_copies(docs, none):
     assert group_near_copies(none).count() == 0
 
 
+def test_near_copies_without_ids_of_their_own(spark):
+    rows = [(i, words(i, 60)) for i in range(1, 7)] + [(key, words(i, 59) + " changed") for i in range(1, 7) for key in [None if i < 4 else 9]]
+    found = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in found) == sorted([*range(1, 7)] * 2)
+
+
 def test_contamination(spark, docs, none):
     items = spark.createDataFrame([(1, words(5, 30).upper()), (2, words(99, 30)), (3, None), (4, "")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()] == [(9, 1)]
