@@ -167,7 +167,7 @@ def _runs(words: Column, size: int, window: int) -> Column:
 
 
 def _signatures(near: DataFrame, settings: LineSettings) -> DataFrame:
-    """``signature``, ``name`` and ``length`` of lines: two that are copies share a signature."""
+    """``signature`` and ``name`` of lines: two that are copies share a signature."""
     length, run = F.col("length"), settings.run_words
     sized = near.select("name", "line", F.length("line").alias("length"))
     lines = sized.withColumn("words", F.split("line", _BREAKS))
@@ -175,13 +175,13 @@ def _signatures(near: DataFrame, settings: LineSettings) -> DataFrame:
     middle = F.when(length.between(border(settings.run_characters), settings.long_characters - 1), _runs(F.col("words"), run, 1))
     long = F.when(length >= border(settings.long_characters), _runs(F.col("words"), run + 1, run))
     none = F.array().cast("array<bigint>")
-    found = [lines.select("name", "length", F.explode(F.concat(F.coalesce(middle, none), F.coalesce(long, none))).alias("signature"))]
+    found = [lines.select("name", F.explode(F.concat(F.coalesce(middle, none), F.coalesce(long, none))).alias("signature"))]
     # max_edits leave a run whole in lines of more words than this
     few = stored(lines.where((length < settings.run_characters) | (F.size("words") < 6 * run + 3)).select("name", "line", "length").dropDuplicates(["name"]), "line-short")
-    found.append(few.select("name", "length", F.explode(signatures(F.col("line"), settings.max_edits)).alias("signature")))
+    found.append(few.select("name", F.explode(signatures(F.col("line"), settings.max_edits)).alias("signature")))
     for edits in range(settings.max_edits + 1, settings.most_short_edits + 1):
         longer = (settings.edits(length) <= edits) & (settings.edits(length + edits) >= edits)
-        found.append(few.where(longer).select("name", "length", F.explode(signatures(F.col("line"), edits)).alias("signature")))
+        found.append(few.where(longer).select("name", F.explode(signatures(F.col("line"), edits)).alias("signature")))
     return reduce(DataFrame.union, found)
 
 
@@ -209,7 +209,7 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     met = index.select("name").distinct().hint("merge")
     sketch = F.when(F.length("line") < settings.long_characters, _sketch(F.col("line")))  # tells little about longer lines
     texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]).withColumn("sketch", sketch), "line-texts")
-    known = index.select("signature", "name", F.col("length").alias("about"))
+    known = index.join(texts.select("name", F.length("line").alias("about")), "name")
     possible = lambda a, b: F.abs(a - b) <= settings.edits(F.greatest(a, b))
     close = lambda a, b: F.coalesce(_close(a["sketch"], b["sketch"], settings.edits(F.greatest(a["about"], b["about"]))), F.lit(True))
     links = connecting_links(known, possible, lambda pairs: _similar(pairs, texts, settings), texts, close)
