@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from mixprep.llm.components import connected_components, connecting_links, differing_bits
@@ -203,9 +204,9 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     """
     lines = _lines(docs)
     near = lines.where(F.length("line") >= settings.min_characters)
-    parts = _signatures(near, settings).repartition("signature")
-    shared = parts.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("signature").hint("merge")
-    index = stored(parts.join(shared, "signature", "left_semi").distinct(), "line-index")
+    same = W.partitionBy("signature")  # a window, so that signatures are made and shuffled once
+    shared = _signatures(near, settings).select("*", F.min("name").over(same).alias("a"), F.max("name").over(same).alias("b")).where("a != b")
+    index = stored(shared.select("signature", "name").distinct(), "line-index")
     met = index.select("name").distinct().hint("merge")
     sketch = F.when(F.length("line") < settings.long_characters, _sketch(F.col("line")))  # tells little about longer lines
     texts = stored(near.select("name", "line").join(met, "name", "left_semi").dropDuplicates(["name"]).withColumn("sketch", sketch), "line-texts")
