@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.llm.contamination import contaminated_documents
@@ -17,7 +17,10 @@ from mixprep.llm.packing import pack_documents
 from mixprep.llm.quality import classify_quality
 from mixprep.llm.repeated_lines import find_repeated_lines
 from mixprep.llm.repeated_passages import remove_repeated_passages
+from mixprep.llm.top_products import top_products
 from mixprep.llm.toxicity import classify_toxicity
+from mixprep.llm.vectors import finite
+from mixprep.llm.whitening import fit_whitening, whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +76,46 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of each document that came before, up to small edits."""
     return find_repeated_lines(_table(spark, root, "documents"))
+
+
+#: Steps that a unit of an embedding's entries is divided into, and what is added so that whole entries are positive.
+STEPS, OFFSET = 64, 1_000_000
+#: Larger entries than this many steps count as this many.
+_MOST_STEPS = float(1 << 40)
+
+
+def _in_steps(embedding: Column | str, offset: int = 0) -> Column:
+    """Each entry of an embedding as a whole number of steps, rounded down."""
+    steps = lambda c: F.greatest(F.least(F.floor(c.cast("double") * STEPS).cast("double"), F.lit(_MOST_STEPS)), F.lit(-_MOST_STEPS))
+    return F.transform(embedding, lambda c: steps(c).cast("long") + offset)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's part along the 32 components of greatest variance, a row for each.
+
+    ``deviation`` is the exact squared distance from the mean, times the number of rows squared; null where a long can't hold it.
+    """
+    embeddings = _table(spark, root, "embeddings").where(finite("embedding"))
+    rows = embeddings.select("vec_id", _in_steps("embedding", OFFSET).alias("steps"))
+    fit = fit_whitening(rows, "steps")
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    from_mean = F.zip_with("steps", F.array(*map(F.lit, fit.sums)), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fit.rows).cast("long")), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*map(F.lit, fit.explained)).cast("array<double>")
+    parts = whiten(rows, "steps", fit).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fit.error).cast("double").alias("identity_error"),
+    )
+
+
+def top_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the greatest inner product for every twentieth one."""
+    vectors = _table(spark, root, "embeddings").where(finite("embedding")).select("vec_id", _in_steps("embedding").alias("vector"))
+    return top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors)
