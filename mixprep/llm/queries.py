@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixprep.llm.collocations import collocations
 from mixprep.llm.contamination import contaminated_documents
 from mixprep.llm.exact_copies import find_exact_copies
 from mixprep.llm.language import identify_language
@@ -119,3 +120,8 @@ def top_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 embeddings with the greatest inner product for every twentieth one."""
     vectors = _table(spark, root, "embeddings").where(finite("embedding")).select("vec_id", _in_steps("embedding").alias("vector"))
     return top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(_table(spark, root, "documents"))
