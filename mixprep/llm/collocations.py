@@ -55,11 +55,11 @@ class CollocationSettings:
     top: int = 2_000
 
 
-#: Encoded words in a row, up to the next gap.
-_ROW = 512
+#: Encoded words in a row, up to the next gap, and rows that are counted together.
+_ROW, _ROWS = 512, 1_024
 _TILE = 512
 #: A tile is counted in an array if it gets this many pairs of a batch at least, and in no more arrays than this.
-_DENSE, _ARRAYS = 4_096, 64
+_DENSE, _ARRAYS = 4_096, 32
 #: Pairs that a task holds in sorted form before it hands them on.
 _HELD = 1 << 20
 
@@ -214,8 +214,8 @@ def _pair_counts(shared, ranked: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = PairCounts(ranked)
-        for batch in batches:
-            words = batch["words"].flatten().to_numpy(zero_copy_only=False)
+        for part in (batch.slice(at, _ROWS) for batch in batches for at in range(0, len(batch), _ROWS)):
+            words = part["words"].flatten().to_numpy(zero_copy_only=False)
             phrases = words
             for found in shared.value:
                 after = words[len(words) - len(phrases) + 1 :]
