@@ -1,6 +1,7 @@
 """Column-level functions: calendar labels and null-safe number handling."""
 
 from mixprep.functions.dates import (
+    in_semesters,
     period_label,
     semester_label,
     week_start,
@@ -8,6 +9,7 @@ from mixprep.functions.dates import (
     year_label,
 )
 from mixprep.functions.numbers import (
+    exact_sum,
     half_even,
     nan_to_null,
     parse_amount,
@@ -18,6 +20,8 @@ from mixprep.functions.numbers import (
 )
 
 __all__ = [
+    "exact_sum",
+    "in_semesters",
     "half_even",
     "nan_to_null",
     "parse_amount",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,20 @@ def semester_label(d: Column) -> Column:
     return F.when(d.isNotNull(), F.concat(F.lit("H"), half, F.year(d).cast("string")))
 
 
+def semester_bounds(label: str) -> tuple[date, date]:
+    """First day of a half-year such as ``H22022``, and the first day after it."""
+    half, year = label[:2], int(label[2:])
+    if half not in ("H1", "H2"):
+        raise ValueError(f"{label!r} is not a semester label such as H12021")
+    return (date(year, 1, 1), date(year, 7, 1)) if half == "H1" else (date(year, 7, 1), date(year + 1, 1, 1))
+
+
+def in_semesters(d: Column, labels: tuple[str, ...]) -> Column:
+    """Whether ``d`` lies in one of the half-years, as a comparison of dates that a scan can skip files by."""
+    spans = [(d >= F.lit(first)) & (d < F.lit(after)) for first, after in map(semester_bounds, labels)]
+    return reduce(lambda a, b: a | b, spans, F.lit(False))
+
+
 def year_label(d: Column) -> Column:
     """Calendar year of ``d`` as an integer."""
     return F.year(d)

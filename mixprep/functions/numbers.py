@@ -28,14 +28,32 @@ def plain_sum(c: Column | str) -> Column:
     return F.sum(nan_to_null(c))
 
 
-#: A decimal number with an optional exponent; excludes ``nan``, ``inf`` and suffixes such as ``12d``.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,2})?$"
+#: Places after the point that exact sums keep, and the size from which measures are added as doubles.
+_PLACES, _LARGE = 1e8, 1e9
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Like ``plain_sum``, but the same in whatever order the rows come.
+
+    Amounts and counts are decimals, which doubles only come near. So their whole
+    parts and their places after the point, eight of them, are added as whole numbers.
+    """
+    c = nan_to_null(c)
+    small = F.abs(c) < _LARGE
+    whole = F.floor(c)
+    places = F.rint((c - whole) * _PLACES).cast("long")
+    exact = F.sum(F.when(small, whole)) + F.sum(F.when(small, places)) / _PLACES
+    rest = F.sum(F.when(~small, c))
+    return F.coalesce(exact + rest, exact, rest)
+
+
+#: A decimal number with an optional exponent, maybe between white space; excludes ``nan``, ``inf`` and suffixes such as ``12d``.
+NUMBER_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,2})?)\s*$"
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text as a double: surrounding blanks ignored, null when not a plain number."""
-    text = F.trim(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """Text as a double: surrounding white space ignored, null when not a plain number."""
+    return F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -48,17 +66,9 @@ def parse_code(c: Column | str) -> Column:
     return parse_number(c)
 
 
-#: Decimals that survive before rounding to whole units; what lies beyond is noise of floating-point sums.
-EXACT_DECIMALS = 4
-
-
 def half_even(c: Column | str) -> Column:
-    """Round half to even to a whole number (2.5 gives 2, 3.5 gives 4).
-
-    A sum that should end in .5 may miss it by a hair, depending on the order of
-    its rows. That noise is removed first, so reruns round alike.
-    """
-    return F.bround(F.round(c, EXACT_DECIMALS), 0)
+    """Round half to even to a whole number (2.5 gives 2, 3.5 gives 4)."""
+    return F.bround(c, 0)
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -10,7 +10,7 @@ warehouse folder when none is configured, unless ``out_path`` is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.execution import materialize, output_root
@@ -27,7 +27,7 @@ from mixprep.plans import touchpoints as TP
 from mixprep.plans.job import build_fact_tables as run_fact_tables
 from mixprep.settings import DEFAULT_RULES, Rules
 from mixprep.sources import TableCatalog, Tables, scan_report
-from mixprep.sources.budgets import cast_budgets, cast_semester_budget, validate_budgets
+from mixprep.sources.budgets import cast_annual_budget, cast_budgets, cast_semester_budget, validate_budgets
 from mixprep.sources.sink import read_fact_tables, sink_report
 
 
@@ -44,7 +44,7 @@ def _facts(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def _semester_rates(t: Tables, facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    semester_budget, _ = TP.prepared_budgets(t, rules)
+    semester_budget = TP.refreshed_budget(t, rules)
     execution = B.budget_execution(facts, "semester", True, rules)
     return B.unit_cost(execution, B.project_budget(semester_budget, "semester"), "semester")
 
@@ -110,15 +110,14 @@ def add_spend_facts(spark: SparkSession, root: str) -> DataFrame:
 def allocate_budget_semester(spark: SparkSession, root: str) -> DataFrame:
     """Refreshed semester budgets spread over the facts through both hierarchies."""
     t = _tables(spark, root)
-    semester_budget, _ = TP.prepared_budgets(t)
+    semester_budget = TP.refreshed_budget(t)
     return B.allocate_budget(_facts(t), semester_budget, "semester", True)
 
 
 def allocate_budget_annual(spark: SparkSession, root: str) -> DataFrame:
     """Annual budgets spread over the facts of their year, with no hierarchy."""
     t = _tables(spark, root)
-    _, annual_budget = TP.prepared_budgets(t)
-    return B.allocate_budget(_facts(t), annual_budget, "year", False)
+    return B.allocate_budget(_facts(t), cast_annual_budget(t.spend_annual), "year", False)
 
 
 def reconcile_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -165,15 +164,19 @@ def harmonize_digital(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonize_sell_out(spark: SparkSession, root: str) -> DataFrame:
-    """Sell-out benchmark mapped to geo and summed at sell-out grain."""
-    t = _tables(spark, root)
-    return SO.harmonize_sell_out(t.sell_out, t.hcp_geo_map)
+    """Sell-out benchmark mapped to geo and summed at sell-out grain; what has no geo is logged."""
+    t, lost = _tables(spark, root), Observation("sell_out")
+    out = materialize(SO.harmonize_sell_out(t.sell_out, t.hcp_geo_map, lost))
+    SO.log_lost_volume("sell_out", lost)
+    return out
 
 
 def harmonize_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrated funnel mapped to geo and summed at sell-out grain."""
-    t = _tables(spark, root)
-    return SO.harmonize_funnel(t.rx_funnel, t.hcp_geo_map, _factor(t))
+    """Calibrated funnel mapped to geo and summed at sell-out grain; what has no geo is logged."""
+    t, lost = _tables(spark, root), Observation("rx_funnel")
+    out = materialize(SO.harmonize_funnel(t.rx_funnel, t.hcp_geo_map, _factor(t), lost))
+    SO.log_lost_volume("rx_funnel", lost)
+    return out
 
 
 def harmonize_geo(spark: SparkSession, root: str) -> DataFrame:
@@ -337,10 +340,15 @@ def filter_channel_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calibrate_sources(spark: SparkSession, root: str) -> DataFrame:
-    """The funnel divided by the calibration factor (touchpoint prescriptions get the same factor)."""
-    t = _tables(spark, root)
-    funnel, _, _ = C.calibrate_sources(t.sell_out, t.rx_funnel, t.rx_touchpoints)
-    return funnel
+    """The funnel and the touchpoint prescriptions, stacked by ``source``, on the scale of the benchmark."""
+    t = _tables(spark, root)
+    funnel, prescriptions, _ = C.calibrate_sources(t.sell_out, t.rx_funnel, t.rx_touchpoints)
+    stacked = S.union_by_name(S.tag(funnel, "source", "rx_funnel"), S.tag(prescriptions, "source", "rx_touchpoints"))
+    return stacked.select(
+        "source", "hcp_id", "period_start", "internal_product_code", "value", "volume", "frequency",
+        "internal_response_geo_code", "currency", "sale_type", "channel_code", "internal_touchpoint_code", "metric",
+        "unit", "campaign_code",
+    )
 
 
 def scale_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +390,7 @@ def aggregate_actual_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_period(spark: SparkSession, root: str) -> DataFrame:
     """Actual spend of the semesters being refreshed."""
-    return B.filter_period(B.aggregate_actual_spend(_tables(spark, root).digital_media))
+    return B.refreshing_actuals(_tables(spark, root).digital_media)
 
 
 def split_spend_exec(spark: SparkSession, root: str) -> DataFrame:
@@ -393,13 +401,12 @@ def split_spend_exec(spark: SparkSession, root: str) -> DataFrame:
 def override_budget(spark: SparkSession, root: str) -> DataFrame:
     """Semester budget updated with refreshed-semester actuals, flagged where overridden."""
     t = _tables(spark, root)
-    actuals = B.filter_period(B.aggregate_actual_spend(t.digital_media))
-    return B.override_budget(cast_semester_budget(t.spend_semester), actuals)
+    return B.override_budget(cast_semester_budget(t.spend_semester), B.refreshing_actuals(t.digital_media))
 
 
 def refresh_budget(spark: SparkSession, root: str) -> DataFrame:
     """The semester budget with planned amounts replaced by actuals where they exist."""
-    return TP.prepared_budgets(_tables(spark, root))[0]
+    return TP.refreshed_budget(_tables(spark, root))
 
 
 def project_budget(spark: SparkSession, root: str) -> DataFrame:
@@ -502,10 +509,21 @@ def lost_volume_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.lost_volume_report({"sell_out": t.sell_out, "rx_funnel": t.rx_funnel}, G.entity_geo_map(t.hcp_geo_map))
 
 
+def activity_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, product, touchpoint and unit: the value put in, the value without a geo, and what the facts hold."""
+    return TP.activity_balance(_tables(spark, root))
+
+
+def budget_line_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """What each budget line spends in each geo, and that as a share of the line."""
+    t = _tables(spark, root)
+    return TP.line_coverage(_facts(t), *TP.prepared_budgets(t))
+
+
 def hierarchy_loss_report(spark: SparkSession, root: str) -> DataFrame:
     """Per semester budget key: the execution its rate reaches and the spend that allocates."""
     t = _tables(spark, root)
-    semester_budget, _ = TP.prepared_budgets(t)
+    semester_budget = TP.refreshed_budget(t)
     return Q.hierarchy_loss_report(semester_budget, _facts(t))
 
 

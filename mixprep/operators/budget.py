@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixprep.execution import broadcast_if_small
-from mixprep.functions import period_label, ratio, semester_label, total, year_from_semester
+from mixprep.functions import in_semesters, period_label, plain_sum, ratio, semester_label, total, year_from_semester
 from mixprep.operators.hierarchy import add_parent_product, fan_out_product, fan_out_subtactic, merge_subtactics
 from mixprep.settings import DEFAULT_RULES, Rules
 
@@ -81,6 +81,12 @@ def filter_period(actuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return actuals.where(F.col("semester").isin(*rules.override_semesters))
 
 
+def refreshing_actuals(market_spend_feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Actual spend of the semesters being refreshed, reading only rows dated in them."""
+    dated = market_spend_feed.where(in_semesters(F.col("period_start"), rules.override_semesters))
+    return filter_period(aggregate_actual_spend(dated, rules), rules)
+
+
 def override_budget(budget: DataFrame, actuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Budget lines updated with matching actuals; never inserts or removes a line.
 
@@ -112,8 +118,7 @@ def override_budget(budget: DataFrame, actuals: DataFrame, rules: Rules = DEFAUL
 
 def refresh_budget(budget: DataFrame, market_spend_feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Semester budget with planned amounts replaced by actual spend of the refreshed semesters."""
-    actuals = filter_period(aggregate_actual_spend(market_spend_feed, rules), rules)
-    return override_budget(budget, actuals, rules).drop("overridden")
+    return override_budget(budget, refreshing_actuals(market_spend_feed, rules), rules).drop("overridden")
 
 
 def project_budget(budget: DataFrame, period: str = "semester") -> DataFrame:
@@ -240,6 +245,34 @@ def allocate_budget(facts: DataFrame, budget: DataFrame, grain: str, hierarchy:
     return spend.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def budget_line_coverage(facts: DataFrame, budget: DataFrame, grain: str, hierarchy: bool,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each budget line spends in each geo, and its share of the line.
+
+    Rates keep the product and touchpoint of their line through both fan-outs,
+    so a parent's budget and a child's stay apart where both pay for one fact.
+    Facts are summed per geo first: the table that meets the rates is small.
+    """
+    line = {f"_line_{c}": F.col(c) for c in (PRODUCT, TOUCHPOINT)}
+    lines = budget.groupBy(grain, PRODUCT, TOUCHPOINT).agg(plain_sum("total_spend").alias("line_spend"))
+    rates = unit_cost(budget_execution(facts, grain, hierarchy, rules), project_budget(lines.withColumnRenamed("line_spend", "total_spend"), grain), grain)
+    rates = fan_out_rates(rates.withColumns(line), hierarchy, rules).where(F.col("cost_per_exec").isNotNull())
+    rates = broadcast_if_small(rates, rules.broadcast_max_rows)
+    keys = (PRODUCT, TOUCHPOINT, grain)
+    by_geo = with_period(facts, grain).groupBy("internal_geo_code", *keys).agg(plain_sum("value").alias("value")).where(F.col("value").isNotNull())
+    spent = by_geo.join(rates, list(keys)).select(
+        grain,
+        *[F.col(name).alias(c) for name, c in zip(line, (PRODUCT, TOUCHPOINT), strict=True)],
+        "internal_geo_code",
+        (F.col("value") * F.col("cost_per_exec")).alias("spend"),
+    )
+    geos = spent.groupBy(*keys, "internal_geo_code").agg(F.sum("spend").alias("geo_spend"))
+    return geos.join(lines, list(keys)).select(
+        F.col(grain).cast("string").alias("period"), PRODUCT, TOUCHPOINT, "internal_geo_code", "line_spend", "geo_spend",
+        ratio(F.col("geo_spend"), F.col("line_spend")).alias("share"),
+    )
+
+
 def strip_allocation_columns(spend: DataFrame) -> DataFrame:
     """Spend rows with only the fact columns."""
     return spend.select(*FACT_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixprep.execution import one_row
-from mixprep.functions import nan_to_null, plain_sum, ratio
+from mixprep.functions import exact_sum, nan_to_null, ratio
 from mixprep.settings import DEFAULT_RULES, Rules
 
 
@@ -35,8 +35,8 @@ def filter_channel_window(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def calibration_totals(sell_out: DataFrame, funnel: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: funnel and sell-out NBRx volume in the window, and their ratio."""
-    f = filter_channel_window(funnel, rules).agg(plain_sum("volume").alias("funnel_volume"))
-    s = filter_channel_window(sell_out, rules).agg(plain_sum("volume").alias("sell_out_volume"))
+    f = filter_channel_window(funnel, rules).agg(exact_sum("volume").alias("funnel_volume"))
+    s = filter_channel_window(sell_out, rules).agg(exact_sum("volume").alias("sell_out_volume"))
     return one_row(f).crossJoin(one_row(s)).select(
         "funnel_volume",
         "sell_out_volume",
@@ -84,8 +84,8 @@ def calibration_totals_by_product(sell_out: DataFrame, funnel: DataFrame, rules:
     only have a null volume on the other side.
     """
     key = "internal_product_code"
-    f = filter_channel_window(funnel, rules).groupBy(key).agg(plain_sum("volume").alias("funnel_volume"))
-    s = filter_channel_window(sell_out, rules).groupBy(key).agg(plain_sum("volume").alias("sell_out_volume"))
+    f = filter_channel_window(funnel, rules).groupBy(key).agg(exact_sum("volume").alias("funnel_volume"))
+    s = filter_channel_window(sell_out, rules).groupBy(key).agg(exact_sum("volume").alias("sell_out_volume"))
     return f.join(s, [key], "full").select(
         key,
         "funnel_volume",

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mixprep.execution import broadcast_if_small, has_at_most, materialize, one_row
-from mixprep.functions import nan_to_null, parse_code, plain_sum, ratio, total
+from mixprep.functions import exact_sum, nan_to_null, parse_code, ratio, total
 from mixprep.settings import DEFAULT_RULES, Rules
 
 GEO = "internal_geo_code"
@@ -114,16 +114,19 @@ def map_entity_to_geo(feed: DataFrame, geo_map: DataFrame) -> DataFrame:
     return _join_entity(feed, placed, "inner")
 
 
-def place_entities(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def place_entities(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES, keep_unplaced: bool = False) -> DataFrame:
     """The rows of ``map_entity_to_geo``, by a join that one large prescriber does not slow down.
 
+    With ``keep_unplaced``, rows without a geo stay, with a null one: once for each
+    crosswalk row without a geo, or once if there is none.
+
     A crosswalk of at most ``broadcast_max_rows`` rows is broadcast. A larger one
     is repeated for each of ``entity_spread`` salts, and a hash of the other
     columns deals each prescriber's feed rows over them.
     """
-    placed = geo_map.where(F.col(GEO).isNotNull())
+    placed, how = (geo_map, "left") if keep_unplaced else (geo_map.where(F.col(GEO).isNotNull()), "inner")
     if has_at_most(geo_map, rules.broadcast_max_rows):
-        return _join_entity(feed, F.broadcast(placed), "inner")
+        return _join_entity(feed, F.broadcast(placed), how)
     others = [c for c in feed.columns if c not in ("hcp_id", "internal_product_code")]
     salted = feed.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(rules.entity_spread)).cast("int"))
     copies = placed.select(
@@ -137,7 +140,7 @@ def place_entities(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_R
         & salted["internal_product_code"].eqNullSafe(copies["_g_product"])
         & (salted["_salt"] == copies["_g_salt"])
     )
-    joined = salted.join(copies, same).drop("_salt", "_g_hcp", "_g_product", "_g_salt")
+    joined = salted.join(copies, same, how).drop("_salt", "_g_hcp", "_g_product", "_g_salt")
     return joined.withColumnRenamed("_g_geo", GEO)
 
 
@@ -238,12 +241,25 @@ def rollup_touchpoints(df: DataFrame) -> DataFrame:
 # --- composite harmonization ------------------------------------------------------
 
 
-def _entity_rollup(feed: DataFrame, geo_map: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...],
-                   rules: Rules) -> DataFrame:
-    """Map a prescriber feed to geo and sum it by ``keys``, keeping null-key groups."""
-    columns = ["hcp_id", *[k for k in keys if k != GEO], *measures]
-    mapped = place_entities(feed.select(*columns), geo_map, rules)
-    return mapped.groupBy(*keys).agg(*[plain_sum(m).alias(m) for m in measures])
+def _entity_columns(feed: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    return feed.select("hcp_id", *[k for k in keys if k != GEO], *measures)
+
+
+def _summed(mapped: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    return mapped.groupBy(*keys).agg(*[exact_sum(m).alias(m) for m in measures])
+
+
+def observe_lost_volume(mapped: DataFrame, observation: Observation, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``mapped`` as it is, with the volume of each channel type, and what has no geo of it, counted as it passes.
+
+    The figures, such as ``total_nbrx`` and ``lost_nbrx``, are in ``observation``
+    once an action has run. They need no scan of their own.
+    """
+    figures = []
+    for token in (rules.cbrx_token, rules.nbrx_token):
+        volume = F.when(F.col("channel_code").contains(token), nan_to_null("volume"))
+        figures += [F.sum(volume).alias(f"total_{token}"), F.sum(F.when(F.col(GEO).isNull(), volume)).alias(f"lost_{token}")]
+    return mapped.observe(observation, *figures)
 
 
 def split_unit_presence(feeds: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> dict[str, bool]:
@@ -267,7 +283,8 @@ def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rul
     the rule is read from it, so the feed is still scanned and shuffled once.
     ``has_split_unit`` passes that answer when it is already known.
     """
-    grouped = _entity_rollup(feed, geo_map, TOUCHPOINT_KEYS, ("value",), rules)
+    columns = _entity_columns(feed, TOUCHPOINT_KEYS, ("value",))
+    grouped = _summed(place_entities(columns, geo_map, rules), TOUCHPOINT_KEYS, ("value",))
     value = F.coalesce(F.col("value"), F.lit(0.0))
     if has_split_unit is None:
         has_split_unit = split_unit_presence({"feed": feed}, rules)["feed"]
@@ -278,10 +295,17 @@ def harmonize_entity_touchpoints(feed: DataFrame, geo_map: DataFrame, rules: Rul
     return ruled.where(_all_not_null(TOUCHPOINT_KEYS)).select(*TOUCHPOINT_KEYS, value.alias("value"))
 
 
-def harmonize_entity_sell_out(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """A prescriber-level sell-out feed: value and volume summed at sell-out grain by geo."""
-    complete = feed.where(_all_not_null([k for k in SELL_OUT_KEYS if k != GEO]))
-    return _entity_rollup(complete, geo_map, SELL_OUT_KEYS, ("value", "volume"), rules).select(
+def harmonize_entity_sell_out(feed: DataFrame, geo_map: DataFrame, rules: Rules = DEFAULT_RULES,
+                              observation: Observation | None = None) -> DataFrame:
+    """A prescriber-level sell-out feed: value and volume summed at sell-out grain by geo.
+
+    With an ``observation``, the volume that finds no geo is counted before its rows are dropped.
+    """
+    measures = ("value", "volume")
+    mapped = place_entities(_entity_columns(feed, SELL_OUT_KEYS, measures), geo_map, rules, observation is not None)
+    if observation is not None:
+        mapped = observe_lost_volume(mapped, observation, rules)
+    return _summed(mapped.where(_all_not_null(SELL_OUT_KEYS)), SELL_OUT_KEYS, measures).select(
         *SELL_OUT_KEYS,
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
         F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixprep.execution import broadcast_if_small
-from mixprep.functions import half_even, nan_to_null, plain_sum, semester_label
+from mixprep.functions import exact_sum, half_even, nan_to_null, plain_sum, ratio, semester_label, total
 from mixprep.operators.budget import (
     PRODUCT,
     TOUCHPOINT,
@@ -88,30 +88,30 @@ def lost_volume_report(sources: dict[str, DataFrame], geo_map: DataFrame, rules:
     types = (rules.cbrx_token, rules.nbrx_token)
     parts = []
     for name, feed in sources.items():
-        vol = nan_to_null("volume")
-        per_entity = feed.groupBy("hcp_id", PRODUCT).agg(
-            *[F.sum(F.when(F.col("channel_code").contains(t), vol)).alias(f"_v_{t}") for t in types]
-        )
-        m = _with_match_counts(per_entity, geo_map)
+        of_type = lambda t: F.when(F.col("channel_code").contains(t), nan_to_null("volume"))
+        per_entity = feed.groupBy("hcp_id", PRODUCT).agg(*[F.sum(of_type(t)).alias(f"_v_{t}") for t in types])
         lost = F.col("_w_lost") > 0
-        aggs = [F.count_distinct(F.when(lost, F.col("hcp_id"))).alias("hcp_without_geo")]
+        figures = [F.count_distinct(F.when(lost, F.col("hcp_id"))).alias("hcp_without_geo")]
         for t in types:
-            v = F.col(f"_v_{t}")
-            aggs.append(F.sum(v * F.col("_w_all")).alias(f"total_{t}"))
-            aggs.append(F.sum(F.when(lost, v * F.col("_w_lost"))).alias(f"lost_{t}"))
-        figures = m.agg(*aggs)
-        for t in types:
-            parts.append(
-                figures.select(
-                    F.lit(name).alias("source"),
+            volume = F.col(f"_v_{t}")
+            figures.append(
+                F.struct(
                     F.lit(t).alias("channel_type"),
-                    F.col("hcp_without_geo").cast("bigint").alias("hcp_without_geo"),
-                    F.col(f"lost_{t}").alias("lost_volume"),
-                    F.col(f"total_{t}").alias("total_volume"),
-                    F.try_divide(F.col(f"lost_{t}") * F.lit(100.0), F.col(f"total_{t}")).alias("lost_pct"),
-                )
+                    F.sum(F.when(lost, volume * F.col("_w_lost"))).alias("lost_volume"),
+                    F.sum(volume * F.col("_w_all")).alias("total_volume"),
+                ).alias(f"_f_{t}")
             )
-    return _stack(parts)
+        of_source = _with_match_counts(per_entity, geo_map).agg(*figures)
+        by_type = F.explode(F.array(*[F.col(f"_f_{t}") for t in types])).alias("f")
+        parts.append(of_source.select(F.lit(name).alias("source"), F.col("hcp_without_geo").cast("bigint").alias("hcp_without_geo"), by_type))
+    return _stack(parts).select(
+        "source",
+        "f.channel_type",
+        "hcp_without_geo",
+        "f.lost_volume",
+        "f.total_volume",
+        F.try_divide(F.col("f.lost_volume") * F.lit(100.0), F.col("f.total_volume")).alias("lost_pct"),
+    )
 
 
 def unmatched_market_rate(feeds: dict[str, DataFrame], market_geo_map: DataFrame,
@@ -156,6 +156,42 @@ def unit_profile(entity_feeds: dict[str, DataFrame], market_feeds: dict[str, Dat
     return _stack(parts)
 
 
+def _ledger(feed: DataFrame, key: str, crosswalk: DataFrame) -> DataFrame:
+    """Per product, touchpoint and unit: the value a feed puts in, and that of rows without a geo.
+
+    ``key`` places a row together with its product. Values are summed by it before
+    the join, so a large prescriber or market is one row there.
+    """
+    groups = (PRODUCT, TOUCHPOINT, "unit")
+    summed = feed.groupBy(key, *groups).agg(exact_sum("value").alias("value"))
+    placed = crosswalk.select(F.col(key).alias("_p_key"), F.col(PRODUCT).alias("_p_prod"), F.lit(True).alias("_placed")).distinct()
+    same = summed[key].eqNullSafe(placed["_p_key"]) & summed[PRODUCT].eqNullSafe(placed["_p_prod"])
+    unplaced = F.when(F.col("_placed").isNull(), F.col("value"))
+    return summed.join(placed, same, "left").groupBy(*groups).agg(total("value").alias("input_value"), total(unplaced).alias("unplaced_value"))
+
+
+def activity_balance(entity_feeds: dict[str, DataFrame], market_feeds: dict[str, DataFrame], geo_map: DataFrame,
+                     market_geo_map: DataFrame, facts: DataFrame) -> DataFrame:
+    """What each feed puts in, what finds no geo, and what ``facts``, the harmonized feeds, hold of it.
+
+    One row per feed, product, touchpoint and unit among the input rows. Facts can
+    hold more than was put in, since a row counts in each geo of its prescriber or market.
+    """
+    placed_entities = geo_map.where(F.col(GEO).isNotNull())
+    placed_markets = market_geo_map.where(F.col("sub_national_code").isNotNull())
+    parts = [_ledger(f, "hcp_id", placed_entities).withColumn("feed", F.lit(n)) for n, f in entity_feeds.items()]
+    parts += [_ledger(f, GEO, placed_markets).withColumn("feed", F.lit(n)) for n, f in market_feeds.items()]
+    keys = ("feed", PRODUCT, TOUCHPOINT, "unit")
+    mapped = facts.groupBy(*keys).agg(total("value").alias("fact_value")).select(*[F.col(k).alias(f"_f_{k}") for k in keys], "fact_value")
+    ledger = _stack(parts)
+    same = reduce(lambda a, b: a & b, [ledger[k].eqNullSafe(mapped[f"_f_{k}"]) for k in keys])
+    fact_value = F.coalesce("fact_value", F.lit(0.0))
+    return ledger.join(mapped, same, "left").select(
+        *keys, "input_value", "unplaced_value", fact_value.alias("fact_value"),
+        ratio(fact_value * 100.0, F.col("input_value")).alias("fact_pct"),
+    )
+
+
 # --- spend reconciliation ---------------------------------------------------------
 
 RECONCILE_KEYS = ("year", TOUCHPOINT, PRODUCT)
@@ -182,10 +218,12 @@ def reconcile_spend(yearly_budget: DataFrame, spend: DataFrame, rules: Rules = D
         .withColumn("_a", F.lit(True))
     )
     j = b.join(a, list(RECONCILE_KEYS), "full")
+    # Shares of a budget add up to it but for the last digits of a double.
+    settled = lambda c: half_even(F.round(c, 4))
     status = (
         F.when(F.col("_a").isNull(), F.lit("unallocated"))
         .when(F.col("_b").isNull(), F.lit("unbudgeted"))
-        .when(half_even("budget").eqNullSafe(half_even("allocated")), F.lit("ok"))
+        .when(settled("budget").eqNullSafe(settled("allocated")), F.lit("ok"))
         .otherwise(F.lit("mismatch"))
     )
     return j.select(*RECONCILE_KEYS, "budget", "allocated", status.alias("status"))

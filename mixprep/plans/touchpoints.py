@@ -8,14 +8,17 @@ execution totals, the allocation joins and the reconciliation gate.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixprep.execution import materialize
-from mixprep.functions import half_even, week_start
+from mixprep.functions import half_even, nan_to_null, week_start
 from mixprep.operators.budget import (
     FACT_COLUMNS,
     allocate_budget,
+    budget_line_coverage,
     budget_to_yearly,
     execution_rows,
     refresh_budget,
@@ -23,6 +26,7 @@ from mixprep.operators.budget import (
 )
 from mixprep.operators.calibration import calibration_factor, scale_measures
 from mixprep.operators.geo import (
+    TOUCHPOINT_KEYS,
     entity_geo_map,
     filter_unit,
     harmonize_entity_touchpoints,
@@ -30,9 +34,10 @@ from mixprep.operators.geo import (
     market_code,
     split_unit_presence,
 )
+from mixprep.operators.quality import activity_balance as balance_of_feeds
 from mixprep.operators.quality import assert_reconciled, reconcile_spend
 from mixprep.operators.sets import tag, union_by_name, union_dedup
-from mixprep.settings import DEFAULT_RULES, Rules
+from mixprep.settings import DEFAULT_RULES, Feed, Rules
 from mixprep.sources import Tables
 from mixprep.sources.budgets import cast_annual_budget, cast_semester_budget
 
@@ -82,8 +87,27 @@ def harmonize_digital(digital_media: DataFrame, market_geo_map: DataFrame, rules
     return harmonize_market_touchpoints(execution_rows(digital_media, rules), market_geo_map, rules)
 
 
+def added_feed(t: Tables, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A declared feed at fact grain, brought to geos like the built-in feeds of its level.
+
+    Rows that are recorded by geo already are taken one by one, as they are; NaN becomes null.
+    """
+    rows = t.catalog.read_feed(t.spark, feed.source, feed.level)
+    rows = execution_rows(rows, rules) if feed.unit is None else filter_unit(rows, feed.unit)
+    if feed.touchpoint is not None:
+        rows = rows.withColumn("internal_touchpoint_code", F.lit(feed.touchpoint))
+    if feed.level == "prescriber":
+        return harmonize_entity_touchpoints(rows, entity_geo_map(t.hcp_geo_map), rules)
+    if feed.level == "market":
+        return harmonize_market_touchpoints(market_code(rows), t.market_geo_map, rules)
+    return rows.select(*TOUCHPOINT_KEYS, nan_to_null("value").alias("value"))
+
+
 def harmonized_feeds(t: Tables, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Each activity feed harmonized to geo at fact grain, prescriptions not yet calibrated."""
+    """Each activity feed harmonized to geo at fact grain, prescriptions not yet calibrated. Declared feeds come last."""
+    names = [*FEEDS, *(feed.name for feed in rules.added_feeds)]
+    if len(set(names)) < len(names):
+        raise ValueError(f"feed names must differ: {names}")
     split = split_unit_presence(
         {
             "field_activity": union_by_name(t.field_calls, t.field_events),
@@ -99,7 +123,7 @@ def harmonized_feeds(t: Tables, rules: Rules = DEFAULT_RULES) -> dict[str, DataF
         "rx_touchpoints": harmonize_rx_touchpoints(t.rx_touchpoints, t.hcp_geo_map, rules, split["rx_touchpoints"]),
         "tv_ratings": harmonize_tv(t.tv_ratings, t.market_geo_map, rules),
         "digital_media": harmonize_digital(t.digital_media, t.market_geo_map, rules),
-    }
+    } | {feed.name: added_feed(t, feed, rules) for feed in rules.added_feeds}
 
 
 def harmonize_geo(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -107,6 +131,18 @@ def harmonize_geo(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return union_by_name(*[tag(df, "feed", name) for name, df in harmonized_feeds(t, rules).items()])
 
 
+def activity_balance(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether the built-in feeds' totals survive the mapping to geos."""
+    rules = replace(rules, added_feeds=())
+    prescriber = {
+        "field_activity": union_dedup(t.field_calls, t.field_events),
+        "hcp_outreach": t.hcp_outreach,
+        "rx_touchpoints": t.rx_touchpoints,
+    }
+    market = {"tv_ratings": tv_grp_rows(t.tv_ratings, rules), "digital_media": execution_rows(t.digital_media, rules)}
+    return balance_of_feeds(prescriber, market, entity_geo_map(t.hcp_geo_map), t.market_geo_map, harmonize_geo(t, rules))
+
+
 # --- activity facts -------------------------------------------------------------------
 
 
@@ -142,21 +178,33 @@ def activity_facts(t: Tables, factor: float | None = None, rules: Rules = DEFAUL
         factor = calibration_factor(t.sell_out, t.rx_funnel, rules)
     feeds = harmonized_feeds(t, rules)
     feeds["rx_touchpoints"] = scale_measures(feeds["rx_touchpoints"], factor)
-    stacked = union_by_name(*[feeds[name] for name in FEEDS])
+    stacked = union_by_name(*feeds.values())
     return round_prescriptions(stamp_constants(stacked, rules), rules).select(*FACT_COLUMNS)
 
 
 # --- budgets and spend ---------------------------------------------------------------------
 
 
-def prepared_budgets(t: Tables, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """(refreshed semester budget, cast annual budget), each computed once.
+def refreshed_budget(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The semester budget with actuals, computed once.
 
-    Both are spreadsheet-sized; materializing them keeps the digital-media scan
-    behind the refresh from being repeated by every allocation step.
+    It is spreadsheet-sized; materializing it keeps the digital-media scan behind
+    the refresh from being repeated by every allocation step.
     """
-    semester = refresh_budget(cast_semester_budget(t.spend_semester), t.digital_media, rules)
-    return materialize(semester), materialize(cast_annual_budget(t.spend_annual))
+    return materialize(refresh_budget(cast_semester_budget(t.spend_semester), t.digital_media, rules))
+
+
+def prepared_budgets(t: Tables, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """(refreshed semester budget, cast annual budget)."""
+    return refreshed_budget(t, rules), cast_annual_budget(t.spend_annual)
+
+
+def line_coverage(facts: DataFrame, semester_budget: DataFrame, annual_budget: DataFrame,
+                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How the spend of each budget line, semester or annual, spreads over the geos."""
+    semester = budget_line_coverage(facts, semester_budget, "semester", True, rules)
+    annual = budget_line_coverage(facts, annual_budget, "year", False, rules)
+    return tag(semester, "table_name", "spend_semester").unionByName(tag(annual, "table_name", "spend_annual"))
 
 
 def allocations(facts: DataFrame, semester_budget: DataFrame, annual_budget: DataFrame,

@@ -29,7 +29,7 @@ def _amount(c: str) -> str:
 
 
 def _round(x: str) -> str:
-    return f"(round_even(round({x}, 4), 0) + 0.0)"
+    return f"(round_even({x}, 0) + 0.0)"
 
 
 def _not_null(cols: str, prefix: str = "") -> str:
@@ -583,7 +583,15 @@ DERIVE_TOTAL_CHANNEL_SQL = _with(
 
 CALIBRATION_FACTOR_SQL = _with(CAL, "SELECT * FROM cal")
 
-CALIBRATE_SOURCES_SQL = _with(CAL + ",\n" + FUNNEL_CAL, "SELECT * FROM fu_cal")
+CALIBRATE_SOURCES_SQL = _with(
+        CAL + ",\n" + FUNNEL_CAL,
+        "SELECT 'rx_funnel' AS source, hcp_id, period_start, internal_product_code, value, volume, frequency, "
+        "internal_response_geo_code, currency, sale_type, channel_code, NULL AS internal_touchpoint_code, "
+        "NULL AS metric, NULL AS unit, NULL AS campaign_code FROM fu_cal UNION ALL "
+        "SELECT 'rx_touchpoints', hcp_id, period_start, internal_product_code, "
+        f"{_nn('value')} / (SELECT factor FROM cal), NULL, NULL, NULL, NULL, NULL, NULL, internal_touchpoint_code, "
+        "metric, unit, campaign_code FROM rx_touchpoints",
+    )
 
 SCALE_MEASURES_SQL = _with(
         CAL,

@@ -7,6 +7,7 @@ for another brand or period by changing values, not code.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import date
 from types import MappingProxyType
@@ -17,8 +18,41 @@ def _frozen(mapping: dict) -> Mapping:
     return MappingProxyType(dict(mapping))
 
 
+#: What the rows of a feed are recorded by: a prescriber, a media market, or a sub-national geo.
+FEED_LEVELS = ("prescriber", "market", "geo")
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A further activity feed, declared instead of coded.
+
+    ``source`` is the logical name of a raw table, or the path of another one.
+    Its rows count as ``touchpoint``; without one, each row keeps its own. With a
+    ``unit``, only rows of exactly that unit are taken, else all but money rows.
+    """
+
+    name: str
+    source: str
+    level: str
+    touchpoint: str | None = None
+    unit: str | None = None
+
+    def __post_init__(self):
+        if self.level not in FEED_LEVELS:
+            raise ValueError(f"feed {self.name!r} has level {self.level!r}; expected one of {FEED_LEVELS}")
+
+
+def read_feeds(path: str) -> tuple[Feed, ...]:
+    """Feeds declared in a JSON file, as a list of objects with the fields of ``Feed``."""
+    with open(path, encoding="utf-8") as file:
+        return tuple(Feed(**declared) for declared in json.load(file))
+
+
 @dataclass(frozen=True)
 class Rules:
+    # Activity feeds besides the built-in ones.
+    added_feeds: tuple[Feed, ...] = ()
+
     # Unit that marks money rows in a market-level feed.
     spend_unit: str = "spend"
     # Units whose values are split evenly over the potential tiers of a market.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mixprep.functions import parse_amount
 
+PRODUCT, TOUCHPOINT = "internal_product_code", "internal_touchpoint_code"
 SEMESTER_COLUMNS = ("semester", "internal_product_code", "internal_touchpoint_code", "total_spend", "source")
 ANNUAL_COLUMNS = ("year", "internal_product_code", "internal_touchpoint_code", "total_spend")
 SEMESTER_PATTERN = "^H[12][0-9]{4}$"
@@ -22,34 +23,24 @@ class BudgetRejected(ValueError):
 
 def _violations(df: DataFrame, table_name: str, period: str, required: tuple[str, ...]) -> DataFrame:
     missing = [c for c in required if c not in df.columns]
-    spark = df.sparkSession
-    if missing:
-        return spark.createDataFrame(
-            [(table_name, "missing_column", None, None, None, None) for _ in missing],
-            "table_name string, rule string, period string, internal_product_code string, "
-            "internal_touchpoint_code string, total_spend string",
-        )
-    p = F.col(period)
+    report = [F.lit(table_name).alias("table_name"), F.col("rule"), F.col(period).cast("string").alias("period"), PRODUCT, TOUCHPOINT, F.col("total_spend").cast("string").alias("total_spend")]
+    for c in missing:
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    has = lambda *columns: F.lit(not set(columns) & set(missing))
     amount = F.col("total_spend")
+    null_key = F.lit(False)
+    for c in (period, PRODUCT, TOUCHPOINT):
+        null_key = null_key | (F.col(c).isNull() & has(c))
     checks = [
-        F.when(
-            p.isNull() | F.col("internal_product_code").isNull() | F.col("internal_touchpoint_code").isNull(),
-            F.lit("null_key"),
-        ),
-        F.when(amount.isNull(), F.lit("null_amount")),
-        F.when(amount.isNotNull() & parse_amount(amount).isNull(), F.lit("bad_amount")),
+        F.when(null_key, F.lit("null_key")),
+        F.when(amount.isNull() & has("total_spend"), F.lit("null_amount")),
+        F.when(amount.isNotNull() & parse_amount(amount.cast("string")).isNull(), F.lit("bad_amount")),
     ]
     if period == "semester":
-        checks.insert(1, F.when(~p.rlike(SEMESTER_PATTERN), F.lit("bad_semester")))
-    broken = F.filter(F.array(*checks), lambda r: r.isNotNull())
-    return df.select(
-        F.lit(table_name).alias("table_name"),
-        F.explode(broken).alias("rule"),
-        p.cast("string").alias("period"),
-        "internal_product_code",
-        "internal_touchpoint_code",
-        amount.cast("string").alias("total_spend"),
-    )
+        checks.insert(1, F.when(~F.col(period).rlike(SEMESTER_PATTERN), F.lit("bad_semester")))
+    broken = df.withColumn("rule", F.explode(F.filter(F.array(*checks), lambda r: r.isNotNull()))).select(*report)
+    lacking = df.sparkSession.createDataFrame([(table_name, "missing_column", None, None, None, None) for _ in missing], broken.schema)
+    return broken.unionByName(lacking) if missing else broken
 
 
 def validate_budgets(spend_semester: DataFrame, spend_annual: DataFrame) -> DataFrame:
@@ -58,7 +49,7 @@ def validate_budgets(spend_semester: DataFrame, spend_annual: DataFrame) -> Data
     Rules: ``null_key`` (period, product or touchpoint missing), ``bad_semester``
     (label is not H1/H2 and four digits), ``null_amount``, ``bad_amount`` (text
     that is not a number), and ``missing_column`` once per declared column
-    that a table lacks.
+    that a table lacks. Such a column breaks no further rule, and the others are still checked.
     """
     return _violations(spend_semester, "spend_semester", "semester", SEMESTER_COLUMNS).unionByName(
         _violations(spend_annual, "spend_annual", "year", ANNUAL_COLUMNS)

@@ -141,10 +141,13 @@ class TableCatalog:
         CSV columns take their declared types. A header that differs from the
         declared order, or a malformed row, fails the job when it is read.
         """
+        return self._load(spark, self.location(name), SCHEMAS[name])
+
+    def _load(self, spark: SparkSession, location: str, declared: StructType) -> DataFrame:
         reader = spark.read.format(self.fmt).options(**self.options)
         if self.fmt == "csv":
-            reader = reader.schema(SCHEMAS[name]).options(header="true", enforceSchema="false", mode="FAILFAST")
-        return reader.load(self.location(name))
+            reader = reader.schema(declared).options(header="true", enforceSchema="false", mode="FAILFAST")
+        return reader.load(location)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read one table by logical name, checked against its declared schema."""
@@ -154,6 +157,19 @@ class TableCatalog:
         return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+    def read_feed(self, spark: SparkSession, source: str, level: str) -> DataFrame:
+        """Activity rows of a declared feed, from a table by logical name or else by path.
+
+        Feeds above prescriber level have a market or geo code, which is returned as text.
+        """
+        declared = _ENTITY_FEED if level == "prescriber" else _market_feed(S)
+        df = self.read_as_stored(spark, source) if source in self.locations else self._load(spark, source, declared)
+        if level != "prescriber" and "internal_geo_code" in df.columns:
+            df = df.withColumn("internal_geo_code", F.col("internal_geo_code").cast("string"))
+        check_schema(df, declared, source)
+        return df.select(*[F.col(f.name) for f in declared.fields])
+
+
 def check_schema(df: DataFrame, declared: StructType, name: str) -> None:
     """Raise ``SchemaMismatch`` unless ``df`` has every declared column with its type."""
     stored = {f.name: f.dataType for f in df.schema.fields}

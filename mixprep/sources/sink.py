@@ -1,15 +1,19 @@
 """Writing the two fact tables so that readers always see a complete pair.
 
-Each run writes ``touchpoint_facts`` and ``sell_out_own`` to a new folder below
-the output path. Only when both are complete is the small file ``current``, which
-names the folder that readers follow, replaced in one step. A failed or stopped
-run therefore leaves the previous tables as they were, and tables read earlier
-stay readable after later runs.
+Each run writes ``touchpoint_facts`` and ``sell_out_own`` together, as one table
+with a partition for each, to a new folder below the output path. Their files
+appear there only when all of them are complete. Then the small file ``current``,
+which names the folder that readers follow, is replaced in one step. A run that
+fails, or is asked to stop, removes its folder. One that is killed leaves at most
+temporary files, which no reader takes for a table. The previous tables stay as
+they were, and tables read earlier stay readable after later runs.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +62,9 @@ STACKED_COLUMNS = (
     "channel_code",
     "volume",
 )
+STACKED_SCHEMA = ", ".join(
+    f"{c} {'date' if c == 'period_start' else 'double' if c in ('value', 'volume') else 'string'}" for c in STACKED_COLUMNS
+)
 
 
 def stack_fact_tables(touchpoint_facts: DataFrame, sell_out_own: DataFrame) -> DataFrame:
@@ -95,9 +102,24 @@ def write_fact_tables(touchpoint_facts: DataFrame, sell_out_own: DataFrame, path
     spark = touchpoint_facts.sparkSession
     assert_replaceable(spark, path)
     run = f"run-{uuid.uuid4().hex}"
-    touchpoint_facts.select(*TOUCHPOINT_COLUMNS).write.parquet(f"{path}/{run}/touchpoint_facts")
-    sell_out_own.select(*SELL_OUT_COLUMNS).write.parquet(f"{path}/{run}/sell_out_own")
-    _point_to(spark, path, run)
+    with _removed_unless_done(spark, f"{path}/{run}"):
+        stack_fact_tables(touchpoint_facts, sell_out_own).write.mode("append").partitionBy("table_name").parquet(f"{path}/{run}")
+        _point_to(spark, path, run)
+
+
+@contextmanager
+def _removed_unless_done(spark: SparkSession, new_folder: str) -> Iterator[None]:
+    """Remove a folder that the block creates if the block fails, or the process is stopped in it."""
+    target, fs = _file_system(spark, new_folder)
+    fs.mkdirs(target)
+    fs.deleteOnExit(target)
+    try:
+        yield
+    except BaseException:
+        fs.delete(target, True)
+        raise
+    finally:
+        fs.cancelDeleteOnExit(target)
 
 
 def _point_to(spark: SparkSession, path: str, run: str) -> None:
@@ -122,20 +144,28 @@ def read_fact_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One written table, with its own columns only."""
     if name not in TABLE_COLUMNS:
         raise KeyError(f"unknown fact table {name!r}; expected one of {FACT_TABLES}")
-    return spark.read.parquet(f"{_current(spark, path)}/{name}")
+    return _stored(spark, _current(spark, path), name)
+
+
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a run; an empty one has no partition."""
+    return _stacked(spark, folder).where(F.col("table_name") == name).select(*TABLE_COLUMNS[name])
+
+
+def _stacked(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(STACKED_SCHEMA).parquet(folder).select(*STACKED_COLUMNS)
 
 
 def read_fact_tables(spark: SparkSession, path: str) -> DataFrame:
     """Both written tables stacked, as ``stack_fact_tables`` produced them."""
-    folder = _current(spark, path)
-    return stack_fact_tables(*(spark.read.parquet(f"{folder}/{name}") for name in FACT_TABLES))
+    return _stacked(spark, _current(spark, path))
 
 
 def sink_report(spark: SparkSession, path: str) -> DataFrame:
     """Per written table, also an empty one: rows read back and the sum of ``value`` over them."""
     folder = _current(spark, path)
     reports = [
-        spark.read.parquet(f"{folder}/{name}")
+        _stored(spark, folder, name)
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("value").alias("value_sum"))
         .select(F.lit(name).alias("table_name"), "row_count", "value_sum")
         for name in FACT_TABLES

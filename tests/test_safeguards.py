@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from frames import empty, rows, table
 from mixprep import jobs
-from mixprep.functions import half_even, parse_amount
+from mixprep.functions import parse_amount
 from mixprep.operators.quality import reconcile_spend
 from mixprep.sources import TableCatalog
 from mixprep.sources.budgets import BudgetRejected, assert_budgets_usable, validate_budgets
@@ -35,12 +36,6 @@ def test_fully_allocated_half_units_reconcile(spark):
     assert set(status.values()) == {"ok"} and len(status) == 40
 
 
-def test_rounding_ignores_the_order_of_a_sum(spark):
-    parts = [0.1, 0.2, 0.7, 1.5]  # 2.5, or a hair more or less
-    totals = [sum(parts), sum(reversed(parts)), 2.5000000000000004, 2.4999999999999996, 3.5]
-    assert rows(spark.createDataFrame([(t,) for t in totals], "t double").select(half_even("t")), order=True) == [(2.0,)] * 4 + [(4.0,)]
-
-
 def test_only_plain_numbers_are_amounts(spark):
     texts = spark.createDataFrame([(x,) for x in (" 12.5", "1e3", ".5", "-7", "12d", "nan", "inf", "TBD", "", None)], "t string")
     assert rows(texts.select(parse_amount("t")), order=True) == [(12.5,), (1000.0,), (0.5,), (-7.0,), *[(None,)] * 6]
@@ -53,6 +48,16 @@ def test_missing_budget_columns_are_reported(spark, data_dir, tmp_path):
     assert [r.table_name for r in found] == ["spend_annual"] * 2
 
 
+def test_other_columns_are_checked_beside_a_missing_one(spark):
+    annual = spark.createDataFrame([(2020, None, "tv"), (2021, "AM", "tv")], "year int, internal_product_code string, internal_touchpoint_code string")
+    semester = spark.createDataFrame([("H32021", "AM", "tv", "\t5", "plan")], "semester string, internal_product_code string, internal_touchpoint_code string, total_spend string, source string")
+    assert rows(validate_budgets(semester, annual)) == [
+        ("spend_annual", "missing_column", None, None, None, None),
+        ("spend_annual", "null_key", "2020", None, "tv", None),
+        ("spend_semester", "bad_semester", "H32021", "AM", "tv", "\t5"),
+    ]
+
+
 def test_null_budget_key_is_rejected(spark):
     broken = table(spark, "spend_semester", [("H12021", None, "samples", "5", "plan")])
     with pytest.raises(BudgetRejected):
@@ -71,7 +76,21 @@ def test_failed_write_keeps_the_previous_tables(spark, tmp_path):
     before = read_fact_table(spark, out, "touchpoint_facts")
     with pytest.raises(Exception, match="made to fail"):
         write_fact_tables(_fact(spark, 2.0), sales.unionByName(spark.range(1).select(*(F.raise_error(F.lit("made to fail")).cast(f.dataType).alias(f.name) for f in sales.schema))), out)
+    assert len(list((tmp_path / "facts").glob("run-*"))) == 1
     assert [r.value for r in read_fact_table(spark, out, "touchpoint_facts").collect()] == [1.0]
     write_fact_tables(_fact(spark, 3.0), sales, out)
     assert [r.value for r in before.collect()] == [1.0]
     assert rows(sink_report(spark, out)) == [("sell_out_own", 0, None), ("touchpoint_facts", 1, 3.0)]
+
+
+def test_killed_run_leaves_no_table(spark, tmp_path):
+    out, sales = str(tmp_path / "facts"), spark.createDataFrame([], SALE)
+    write_fact_tables(_fact(spark, 1.0), sales, out)
+    # Made up for the test: what a run leaves that is killed while its tasks write.
+    left = tmp_path / "facts" / "run-killed" / "_temporary" / "0"
+    left.mkdir(parents=True)
+    pq.write_table(pa.table({"value": [9.0]}), left / "part-0.parquet")
+    write_fact_tables(_fact(spark, 2.0), sales, out)
+    assert [r.value for r in read_fact_table(spark, out, "touchpoint_facts").collect()] == [2.0]
+    runs = [p for p in (tmp_path / "facts").glob("run-*") if any(p.glob("table_name=*"))]
+    assert len(runs) == 2 and (tmp_path / "facts" / "run-killed") not in runs
