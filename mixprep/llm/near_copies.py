@@ -5,7 +5,9 @@ prefix), and more of them in a longer prefix. A first pass over prefixes in
 hash order leaves the sets that can have a partner at all. For these, tokens
 are ordered from rare to frequent. Rare tokens are indexed alone. Frequent ones
 would gather too many sets, so the prefix is extended and combinations of two
-are indexed. Sets that meet in the index are compared exactly.
+are indexed. Only tokens of one hash group are combined. Larger sets have more
+groups, so the number of their combinations grows in proportion to their size.
+Sets that meet in the index are compared exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from mixprep.llm.components import connected_components, connecting_links, differing_bits
+from mixprep.llm.components import connected_components, connecting_links
 from mixprep.llm.tables import stored
 from mixprep.llm.words import mixed, shingles, text_chunks
 from mixprep.llm.workers import map_batches
@@ -30,7 +32,7 @@ class NearCopySettings:
     """Sets of runs of ``shingle_words`` words are linked if they share ``percent`` of their union.
 
     Tokens of more than ``frequent`` sets are indexed in pairs within ``groups``
-    hash groups; sets of fewer than ``small`` tokens also index them alone.
+    hash groups or more; sets of fewer than ``small`` tokens also index them alone.
     """
 
     shingle_words: int = 5
@@ -40,7 +42,7 @@ class NearCopySettings:
     small: int = 40
 
 
-#: Numbers in the sketch of a set: each token flips one of their bits, so two sketches differ in no more bits than the sets in tokens.
+#: Least size of a sketch, in numbers of 64 bits. Larger sets have at least four bits for each token.
 _SKETCH = 8
 
 
@@ -90,7 +92,9 @@ def _prefixes(size: int, percent: int):
 
 
 def _sketch(tokens: np.ndarray) -> list[int]:
-    bits = np.bincount(tokens & (64 * _SKETCH - 1), minlength=64 * _SKETCH) & 1
+    """Bits that each token flips one of, so two sketches differ in no more bits than the sets in tokens."""
+    size = 64 * max(_SKETCH, 1 << (len(tokens) // 16).bit_length())
+    bits = np.bincount(tokens & (size - 1), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -117,23 +121,57 @@ def _candidates(texts: DataFrame, described: DataFrame, settings: NearCopySettin
     return stored(map_batches(rows, _whole(settings.shingle_words), "name long, tokens array<long>, sketch array<long>").dropDuplicates(["name"]), "near-sets")
 
 
+def _group_counts(n: int, settings: NearCopySettings) -> set[int]:
+    """The numbers of hash groups that a set of ``n`` tokens uses, a sixteenth to an eighth of ``n`` for large sets.
+
+    One is that of its own size, the other that of the smallest set similar to it. Two similar sets have one in common.
+    """
+    smallest = -(-n * settings.percent // 100)
+    return {settings.groups << max(0, (size // (8 * settings.groups)).bit_length() - 1) for size in (n, smallest)}
+
+
+def _combinations(tokens: np.ndarray, groups: int) -> np.ndarray:
+    """A number for each two different tokens of one group."""
+    group = tokens.view(np.uint64) % np.uint64(groups)
+    order = np.lexsort((tokens, group))
+    tokens, group = tokens[order].view(np.uint64), group[order]
+    found = [np.zeros(0, np.uint64)]
+    for step in range(1, len(tokens)):
+        same = group[step:] == group[:-step]
+        if not same.any():
+            break
+        found.append(mixed(mixed(tokens[:-step][same]) + tokens[step:][same]))
+    return np.concatenate(found).view(np.int64)
+
+
+def _signatures(settings: NearCopySettings):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
+            found = []
+            for n, left, tokens, sets in zip(batch["n"].to_pylist(), batch["left"].to_pylist(), batch["tokens"], batch["sets"], strict=True):
+                tokens, rare = tokens.values.to_numpy(), sets.values.to_numpy() <= settings.frequent
+                signatures = []
+                for groups in _group_counts(n, settings):
+                    prefix = slice(0, left + groups)
+                    signatures.append(tokens[prefix] if n < settings.small else tokens[prefix][rare[prefix]])
+                    signatures.append(_combinations(tokens[prefix][~rare[prefix]], groups))
+                found.append(np.unique(np.concatenate(signatures)))
+            of_row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            known = [batch[c].take(of_row) for c in ("name", "n", "others")]
+            yield pa.RecordBatch.from_arrays([*known, pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["name", "n", "others", "signature"])
+
+    return rows
+
+
 def _index(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Signatures of each set, with its size ``n`` and the number of tokens that ``others`` have too."""
     tokens = sets.select("name", F.explode("tokens").alias("token")).repartition("token")
     frequency = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").hint("merge")
     ordered = tokens.join(frequency, "token").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("tokens"))
-    sized = ordered.join(sets.select("name", F.size("tokens").alias("n")), "name").withColumn("others", F.size("tokens"))
-    left = _missing(F.col("n"), settings.percent) + 1 - (F.col("n") - F.col("others"))
-    prefix = F.slice("tokens", F.lit(1), (left + settings.groups).cast("int"))
-    rare = lambda t: t["sets"] <= settings.frequent
-    group = lambda t: F.pmod(t["token"], F.lit(settings.groups))
-    alone = F.transform(F.filter("prefix", lambda t: rare(t) | (F.col("n") < settings.small)), lambda t: t["token"])
-    often = F.filter("prefix", lambda t: ~rare(t))
-    pairs = F.flatten(
-        F.transform("often", lambda a: F.transform(F.filter("often", lambda b: (a["token"] < b["token"]) & (group(a) == group(b))), lambda b: F.xxhash64(a["token"], b["token"])))
-    )
-    found = sized.where(left > 0).withColumn("prefix", prefix).withColumn("often", often)
-    return stored(found.select("name", "n", "others", F.explode(F.concat(alone, pairs)).alias("signature")), "near-index")
+    sized = ordered.join(sets.select("name", F.size("tokens").cast("long").alias("n")), "name").withColumn("others", F.size("tokens").cast("long"))
+    left = (_missing(F.col("n"), settings.percent) + 1 - (F.col("n") - F.col("others"))).cast("long")
+    rows = sized.where(left > 0).select("name", "n", "others", left.alias("left"), F.col("tokens.token").alias("tokens"), F.col("tokens.sets").alias("sets"))
+    return stored(map_batches(rows, _signatures(settings), "name long, n long, others long, signature long"), "near-index")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,11 +182,19 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both * (100 + percent) >= (F.size("a_tokens") + F.size("b_tokens")) * percent).select("a", "b")
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    """How many bits differ between two sketches; one of twice the other's size is folded first."""
+    half = lambda x, y: F.zip_with(F.slice(x, F.lit(1), F.size(y)), F.slice(x, F.size(y) + 1, F.size(y)), lambda p, q: p.bitwiseXOR(q))
+    folded = lambda x, y: F.when(F.size(x) > F.size(y), half(x, y)).otherwise(x)
+    differing = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+
+
 def _links(sets: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Enough links between similar sets to connect all that are connected."""
     index = _index(sets, settings).select("signature", "name", F.struct("n", "others").alias("about"))
     possible = lambda a, b: F.least(a["others"], b["others"]) * (100 + settings.percent) >= (a["n"] + b["n"]) * settings.percent
-    apart = lambda a, b: differing_bits(a["sketch"], b["sketch"], range(_SKETCH)) * (100 + settings.percent)
+    apart = lambda a, b: _differing_bits(a["sketch"], b["sketch"]) * (100 + settings.percent)
     close = lambda a, b: apart(a, b) <= (a["about"]["n"] + b["about"]["n"]) * (100 - settings.percent)
     return connecting_links(index, possible, lambda pairs: _similar(pairs, sets, settings.percent), sets, close)
 
