@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mixprep.llm.labelled import held_out, sample_of_each
 from mixprep.llm.words import CLASSES, LETTER, SPACE, Chunk, text_chunks
-from mixprep.llm.workers import map_batches
+from mixprep.llm.workers import map_batches, ship_package
 
 UNDETERMINED = "und"
 
@@ -215,17 +214,43 @@ def _has_letters() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings(), least_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` whose language is determined with a score of at least ``least_score``; all columns stay.
+def keep_known_languages(
+    docs: DataFrame, settings: LanguageSettings = LanguageSettings(), least_score: float = 0.5, languages: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The rows of ``docs`` whose language is determined; all columns, nulls and repeated rows stay.
 
-    By default only texts without letters are rejected. So they are, too, where no language could be learnt.
+    Rejected are null texts and texts without letters, those in which no language
+    has ``least_score`` of the words, and those in another language than
+    ``languages``, if given. Where no language could be learnt, texts with letters stay.
+    Only texts go through Python; the other columns never leave Spark.
     """
-    names = docs.columns
     field = train(docs, settings)
     if not field.languages:
         return docs.where(_has_letters())
-    carried = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*names).alias("row"))
-    return _predict(carried, field=field, settings=settings, carry=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+    wanted = np.array([languages is None or name in languages for name in field.languages])
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        best, share = _main_language(texts, shared.value, settings)
+        return pa.array(wanted[best] & (share >= least_score))
+
+    return docs.where(_has_letters() & known("text"))
+
+
+def _main_language(texts: pa.Array, field: Field, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's language with the most expected words, and their share of all words."""
+    best, share = [np.zeros(0, int)], [np.zeros(0)]
+    for chunk in text_chunks(texts):
+        words = Words(chunk, settings.bits)
+        chances = marginals(words.emissions(field.weights), field.change, words)[0]
+        by_block = np.einsum("tln,tn->nl", chances, words.real.astype(np.float32))
+        text = np.repeat(np.arange(len(words.counts)), words.blocks)
+        sums = np.stack([np.bincount(text, c, len(words.counts)) for c in by_block.T], axis=1)
+        best.append(sums.argmax(axis=1))
+        share.append(sums.max(axis=1) / np.maximum(words.counts, 1))
+    return np.concatenate(best), np.clip(np.concatenate(share), 0, 1).astype(float)
 
 
 def identify_language(docs: DataFrame, settings: LanguageSettings = LanguageSettings(), field: Field | None = None) -> DataFrame:
@@ -237,38 +262,24 @@ def identify_language(docs: DataFrame, settings: LanguageSettings = LanguageSett
     return _predict(docs, field or train(docs, settings), settings).withColumn("held_out", held_out("doc_id")).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _predict(docs: DataFrame, field: Field, settings: LanguageSettings, carry: bool = False) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of each row, and its column ``row`` if that is to be carried along."""
+def _predict(docs: DataFrame, field: Field, settings: LanguageSettings) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of each row."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
-    carried = ["row"] if carry else []
-
-    kept = ["doc_id", "letters", *carried]
 
     def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f = shared.value
         for batch in batches:
-            best, share = [np.zeros(0, int)], [np.zeros(0)]
-            for chunk in text_chunks(batch["text"]) if f.languages else ():
-                words = Words(chunk, settings.bits)
-                chances = marginals(words.emissions(f.weights), f.change, words)[0]
-                by_block = np.einsum("tln,tn->nl", chances, words.real.astype(np.float32))
-                text = np.repeat(np.arange(len(words.counts)), words.blocks)
-                sums = np.stack([np.bincount(text, c, len(words.counts)) for c in by_block.T], axis=1)
-                best.append(sums.argmax(axis=1))
-                share.append(sums.max(axis=1) / np.maximum(words.counts, 1))
             if f.languages:
-                lang = pa.array(f.languages).take(pa.array(np.concatenate(best)))
-                scores = pa.array(np.clip(np.concatenate(share), 0, 1).astype(float))
+                best, share = _main_language(batch["text"], f, settings)
+                lang, scores = pa.array(f.languages).take(pa.array(best)), pa.array(share)
             else:
                 lang, scores = pa.nulls(len(batch), pa.string()), pa.array(np.zeros(len(batch)))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), lang, scores], [*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["letters"], lang, scores], ["doc_id", "letters", "lang_pred", "score"])
 
     known = F.col("letters") & F.col("lang_pred").isNotNull()
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _has_letters().alias("letters"), *carried, "text")
-    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return map_batches(rows, predictions, schema).select(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _has_letters().alias("letters"), "text")
+    return map_batches(rows, predictions, "doc_id long, letters boolean, lang_pred string, score double").select(
         "doc_id",
-        *carried,
         F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(known, F.col("score")).otherwise(0.0).alias("score"),
     )
