@@ -21,7 +21,7 @@ from mixprep.llm.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents with letters in which one language has at least half of the words."""
     return keep_known_languages(docs)
 
 
