@@ -92,11 +92,11 @@ def _frequent(found: DataFrame, settings: CollocationSettings) -> Frequent:
     """Bring what fits the settings' bounds to the driver: the first ``ranked`` rows of ``found`` by ``count``, and the bits of all."""
     top = found.orderBy(F.desc("count"), "id").limit(settings.ranked).select("id").toArrow()["id"].to_numpy()
     order = np.argsort(top)
-    slot = F.col("id").bitwiseAND((1 << settings.bits) - 1)
-    # Spark's bitmaps hold 2 ** 15 bits each; their positions count from 0.
-    width = 1 << 15
+    width = 1 << 15  # bits that one of Spark's bitmaps holds
+    size = max(1 << settings.bits, width)
+    slot = F.col("id").bitwiseAND(size - 1)
     parts = found.groupBy(F.floor(slot / width).alias("part")).agg(F.bitmap_construct_agg(slot % width).alias("bits"))
-    bits = np.zeros((max(1 << settings.bits, width) // width, width // 8), np.uint8)
+    bits = np.zeros((size // width, width // 8), np.uint8)
     for row in parts.toArrow().to_pylist():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return Frequent(top[order], (order + 1).astype(np.int64), bits.ravel())

@@ -42,7 +42,7 @@ class NearCopySettings:
     small: int = 40
 
 
-#: Least size of a sketch, in numbers of 64 bits. Larger sets have at least four bits for each token.
+#: Least size of a sketch, in numbers of 64 bits. Larger sets have at least two bits for each token.
 _SKETCH = 8
 
 
@@ -93,7 +93,7 @@ def _prefixes(size: int, percent: int):
 
 def _sketch(tokens: np.ndarray) -> list[int]:
     """Bits that each token flips one of, so two sketches differ in no more bits than the sets in tokens."""
-    size = 64 * max(_SKETCH, 1 << (len(tokens) // 16).bit_length())
+    size = 64 * max(_SKETCH, 1 << (len(tokens) // 32).bit_length())
     bits = np.bincount(tokens & (size - 1), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 

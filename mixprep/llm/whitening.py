@@ -161,19 +161,19 @@ def fit_whitening(df: DataFrame, column: str, most: int = 32) -> Whitening | Non
 def whiten(df: DataFrame, column: str, fit: Whitening) -> DataFrame:
     """The rows of ``df`` that can be whitened, with their vector's part along each component as ``whitened``.
 
-    A component without variance gives null. Other columns stay, repeated rows too.
+    A component without variance gives null. Other columns stay, but for an earlier ``whitened``, and repeated rows too.
     """
     rows = df.where(finite(column)).where(F.size(column) == len(fit.sums))
+    others = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != "whitened"]).alias("row")
+    kept = rows.select(others, F.col(column).alias("vector"))
     shared = df.sparkSession.sparkContext.broadcast(fit)
-    names = [c for c in df.columns if c != "whitened"]
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = shared.value.whitened(matrix(batch[column]).astype(float))
+            out = shared.value.whitened(matrix(batch["vector"]).astype(float))
             ends = pa.array(np.arange(len(out) + 1, dtype=np.int32) * out.shape[1])
             lists = pa.ListArray.from_arrays(ends, pa.array(out.ravel(), from_pandas=True))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), lists], [*names, "whitened"])
+            yield pa.RecordBatch.from_arrays([batch["row"], lists], ["row", "whitened"])
 
-    kept = rows.select(*[F.col(f"`{c}`") for c in names])
-    schema = T.StructType([*kept.schema.fields, T.StructField("whitened", T.ArrayType(T.DoubleType()))])
-    return map_batches(kept, project, schema)
+    schema = T.StructType([kept.schema["row"], T.StructField("whitened", T.ArrayType(T.DoubleType()))])
+    return map_batches(kept, project, schema).select("row.*", "whitened")

@@ -14,7 +14,7 @@ from mixprep.llm.contamination import contaminated_documents, remove_contaminate
 from mixprep.llm.exact_copies import find_exact_copies
 from mixprep.llm.language import LanguageSettings, identify_language, keep_known_languages, train
 from mixprep.llm.mixing import mix, plan_mix
-from mixprep.llm.near_copies import drop_near_copies, group_near_copies
+from mixprep.llm.near_copies import NearCopySettings, drop_near_copies, group_near_copies
 from mixprep.llm.packing import Encoder, PackSettings, pack_documents
 from mixprep.llm.quality import classify_quality
 from mixprep.llm.repeated_lines import drop_repeated_lines, edit_distance, find_repeated_lines, signatures
@@ -200,3 +200,38 @@ def test_edit_distance_matches_the_full_matrix(spark):
     pairs = spark.createDataFrame(rows, "a string, b string").select("a", "b", F.split("a", "").alias("x"), F.split("b", "").alias("y"))
     both = pairs.select(edit_distance(F.col("x"), F.col("y"), 2).alias("ours"), F.levenshtein("a", "b").alias("full"), F.arrays_overlap(signatures(F.col("a"), 2), signatures(F.col("b"), 2)).alias("meet"), F.length("b").alias("n"))
     assert all((r.ours == r.full and (r.meet or r.n < 3)) if r.full <= 2 else r.ours > 2 for r in both.collect())
+
+
+def test_near_copies_match_all_pairs(spark):
+    choose = random.Random(8)
+    base = [words(seed, size).split() for seed, size in ((20, 30), (21, 90), (22, 900), (23, 2500))]
+    texts = []
+    for original in base:
+        for _ in range(14):
+            copy = list(original)
+            for at in choose.sample(range(len(copy)), choose.randint(0, len(copy) // 25 + 1)):
+                copy[at] = words(choose.randint(100, 10**6), 1)
+            texts.append(" ".join(copy[choose.randint(0, 2) :]))
+    texts += [texts[0], "one", "two words", ""]
+    sets = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if (w := t.split()) else set() for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 4 < len(set(group)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for settings in (NearCopySettings(), NearCopySettings(frequent=3)):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_copies(docs, settings).collect()}
+        assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
+
+
+def test_mixed_and_unwanted_languages_are_rejected(spark):
+    english, german = "the quick fox and the lazy dog were here", "der schnelle fuchs und der faule hund waren hier"
+    # Made up for the test: each language repeats one sentence.
+    known = [(i, (english, german)[i % 2], ("en", "de")[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame([*known, (90, f"{english} {german}", None), (91, "?!", "en"), (92, None, "en")], "doc_id long, text string, lang string").withColumn("a.b", F.lit(1))
+    keep = lambda **how: {r.doc_id for r in keep_known_languages(docs, **how).collect()}
+    assert keep() == {*range(40), 90}
+    assert keep(least_score=0.8) == set(range(40))
+    assert keep(languages=("de",)) - {90} == set(range(1, 40, 2))
