@@ -576,6 +576,13 @@ def prescriber_reach(spark: SparkSession, root: str) -> DataFrame:
     return R.prescriber_reach(contacts, G.entity_geo_map(t.hcp_geo_map))
 
 
+def attribute_prescriptions(spark: SparkSession, root: str) -> DataFrame:
+    """New-to-brand volume credited to the contacts of the quarter before, per semester, product and touchpoint."""
+    t = _tables(spark, root)
+    contacts = S.union_by_name(S.union_dedup(t.field_calls, t.field_events), t.hcp_outreach)
+    return R.attribute_prescriptions(t.sell_out, contacts)
+
+
 def media_mix_panel(spark: SparkSession, root: str) -> DataFrame:
     """Weekly TRx volume and spend per touchpoint for each geo and product, without gaps."""
     t = _tables(spark, root)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from mixprep.execution import materialize, one_row
-from mixprep.functions import nan_to_null, plain_sum, ratio, semester_label, total, week_start
+from mixprep.functions import exact_sum, nan_to_null, plain_sum, ratio, semester_label, total, week_start
 from mixprep.operators.budget import PRODUCT, TOUCHPOINT, budget_to_yearly
 from mixprep.operators.geo import place_entities
 from mixprep.settings import DEFAULT_RULES, Rules
@@ -137,6 +138,36 @@ def prescriber_reach(contacts: DataFrame, geo_map: DataFrame, rules: Rules = DEF
     )
 
 
+def attribute_prescriptions(sell_out: DataFrame, contacts: DataFrame, days: int = 91, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """New-to-brand volume per semester, product and the touchpoint whose contacts came before it.
+
+    A prescription's volume is shared evenly by its prescriber's contacts for the
+    product in the ``days`` before; without any it goes to ``none``. Both sides are
+    summed per prescriber and day first, so a large prescriber joins no more rows
+    than there are days.
+    """
+    entity = ("hcp_id", PRODUCT)
+    written = sell_out.where(F.col("channel_code").contains(rules.nbrx_token) & nan_to_null("volume").isNotNull())
+    written = written.groupBy(*entity, "period_start").agg(exact_sum("volume").alias("volume"))
+    met = contacts.where(nan_to_null("value") > 0).groupBy(*entity, TOUCHPOINT, "period_start").agg(F.count("*").alias("contacts"))
+    met = met.select(F.col("hcp_id").alias("_hcp"), F.col(PRODUCT).alias("_product"), TOUCHPOINT, F.col("period_start").alias("_day"), "contacts")
+    before = F.date_diff(F.col("period_start"), F.col("_day"))
+    same = (F.col("hcp_id") == F.col("_hcp")) & (F.col(PRODUCT) == F.col("_product")) & before.between(1, days)
+    keys = (*entity, "period_start", "volume")
+    led = written.join(met, same, "left").groupBy(*keys, TOUCHPOINT).agg(F.sum("contacts").alias("contacts"))
+    share = F.coalesce(F.col("contacts") / F.sum("contacts").over(W.partitionBy(*keys[:3])), F.lit(1.0))
+    return (
+        led.select(
+            semester_label(F.col("period_start")).alias("semester"),
+            PRODUCT,
+            F.coalesce(TOUCHPOINT, F.lit("none")).alias(TOUCHPOINT),
+            (F.col("volume") * share).alias("credit"),
+        )
+        .groupBy("semester", PRODUCT, TOUCHPOINT)
+        .agg(F.sum("credit").alias("nbrx_volume"))
+    )
+
+
 def media_mix_panel(sell_out: DataFrame, spend: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """TRx volume and spend per touchpoint for each geo, product and week, without gaps.
 
