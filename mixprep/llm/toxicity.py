@@ -24,8 +24,12 @@ from mixprep.llm.workers import map_batches
 class ToxicitySettings:
     """``max_training_rows`` bounds the labelled sample.
 
-    Only terms found in ``min_documents`` of it, and whose shares of toxic and of
-    clean documents lie ``min_deviation`` standard errors apart, have weights.
+    Only terms found in ``min_documents`` of it have weights, and only if they tell
+    toxic from clean documents: alone, where the shares of both lie
+    ``min_deviation`` standard errors apart, or in pairs, where documents with both
+    are toxic or clean more often than the terms telling alone and chance explain,
+    by ``pair_deviation`` standard errors. Only terms in ``pair_share`` of the
+    documents are paired.
     """
 
     max_training_rows: int = 12_000
@@ -36,6 +40,8 @@ class ToxicitySettings:
     l2: float = 1e-4
     min_documents: int = 3
     min_deviation: float = 3.0
+    pair_share: float = 0.02
+    pair_deviation: float = 6.0
     toxic_from: float = 0.3
 
 
@@ -86,13 +92,32 @@ def train(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxic
     examples = sorted(zip(rows["terms"].to_pylist(), rows["label"].to_pylist(), strict=True))
     found = [np.frombuffer(t, np.int32) for t, _ in examples]
     n = 1 << settings.bits
-    known = _telling(found, np.array([y for _, y in examples]), n, settings)
-    found = [t[known[t]] for t in found]
+    toxic = np.array([y for _, y in examples])
+    known = _telling(found, toxic, n, settings)
+    machine = _fit([t[known[t]] for t in found], toxic, known, settings)
+    left = np.array([y - _chance(machine, t[known[t]]) for t, y in zip(found, toxic, strict=True)])
+    paired = _telling_in_pairs(found, left, n, settings) & ~known
+    if not paired.any():
+        return machine
+    known |= paired
+    return _fit([t[known[t]] for t in found], toxic, known, settings)
+
+
+def _chance(machine: Machine, found: np.ndarray) -> float:
+    """The chance that a document with the terms ``found`` is toxic."""
+    own = machine.vectors[found]
+    total = own.sum(axis=0)
+    raw = machine.bias + total[0] + (total[1:] @ total[1:] - np.vdot(own[:, 1:], own[:, 1:])) / 2
+    return float(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
+
+
+def _fit(found: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, settings: ToxicitySettings) -> Machine:
+    """Learn weights and factors of the ``known`` terms, the only ones in ``found``."""
     random = np.random.default_rng(29)
-    vectors = random.normal(0, 0.01, (n, settings.factors + 1)).astype(np.float32)
+    vectors = random.normal(0, 0.01, (len(known), settings.factors + 1)).astype(np.float32)
     vectors[:, 0] = 0
     squares = np.full_like(vectors, 1e-2)
-    share = np.mean([y for _, y in examples]) if examples else 0.5
+    share = np.mean(toxic) if len(toxic) else 0.5
     bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     for _ in range(settings.epochs):
         for k in random.permutation(len(found)):
@@ -100,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxic
             own = vectors[t]
             total = own.sum(axis=0)
             raw = bias + total[0] + (total[1:] @ total[1:] - np.vdot(own[:, 1:], own[:, 1:])) / 2
-            error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - examples[k][1]
+            error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic[k]
             slope = total - own
             slope[:, 0] = 1
             slope = error * slope + settings.l2 * own
@@ -120,6 +145,53 @@ def _telling(found: list[np.ndarray], toxic: np.ndarray, n: int, settings: Toxic
     return (counts[0] + counts[1] >= settings.min_documents) & (np.abs(counts[1] / of[1] - counts[0] / of[0]) >= settings.min_deviation * error)
 
 
+#: Terms whose pairs are counted at once.
+_BLOCK = 512
+
+
+def _telling_in_pairs(found: list[np.ndarray], left: np.ndarray, n: int, settings: ToxicitySettings) -> np.ndarray:
+    """Which frequent terms tell, together with another one, what is ``left`` to explain of each document's label.
+
+    Repeated documents count once. Terms found in the same documents count as one.
+    """
+    telling = np.zeros(n, bool)
+    once = [k for k in range(len(found)) if k == 0 or not np.array_equal(found[k], found[k - 1])]  # equal ones are neighbours
+    if not once:
+        return telling
+    side = left[once].astype(np.float32)[:, None]
+    all_terms = np.concatenate([found[k] for k in once])
+    marks = np.repeat(np.random.default_rng(31).random(len(once)), [len(found[k]) for k in once])
+    frequent = np.flatnonzero(np.bincount(all_terms, minlength=n) >= max(settings.min_documents, settings.pair_share * len(once)))
+    _, first, same = np.unique(np.bincount(all_terms, marks, n)[frequent], return_index=True, return_inverse=True)
+    place = np.full(n, -1)
+    place[frequent[first]] = np.arange(len(first))
+    held = np.zeros((len(once), -(-len(first) // _BLOCK) * _BLOCK // 8), np.uint8)  # a bit for each document and term
+    for row, k in enumerate(once):
+        has = np.zeros(held.shape[1] * 8, bool)
+        has[place[found[k]][place[found[k]] >= 0]] = True
+        held[row] = np.packbits(has)
+
+    def block(at: int) -> np.ndarray:
+        """The documents by the block's terms, less each term's share."""
+        has = np.unpackbits(held[:, at // 8 : (at + _BLOCK) // 8], axis=1).astype(np.float32)
+        return has - has.mean(axis=0)
+
+    pairs = np.zeros(held.shape[1] * 8, bool)
+    for a in range(0, len(pairs), _BLOCK):
+        one = block(a) * side
+        for b in range(a, len(pairs), _BLOCK):
+            other = block(b)
+            chance = np.sqrt((one**2).T @ other**2)
+            # the last part is what Bernstein's inequality adds for few documents
+            far = np.abs(one.T @ other) > settings.pair_deviation * chance + settings.pair_deviation**2 / 3
+            if a == b:
+                np.fill_diagonal(far, False)
+            pairs[a : a + _BLOCK] |= far.any(axis=1)
+            pairs[b : b + _BLOCK] |= far.any(axis=0)
+    telling[frequent] = pairs[same]
+    return telling
+
+
 def score(docs: DataFrame, machine: Machine, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
     """``docs`` ids with ``score``, the chance that the whole text is toxic.
 

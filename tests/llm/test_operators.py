@@ -80,6 +80,28 @@ def test_toxic_words_are_learnt(spark):
     assert held and sum(r.predicted == (r.doc_id % 4 == 0) for r in held) >= 0.95 * len(held)
 
 
+def test_pairs_of_terms_that_tell_nothing_alone_are_learnt(spark):
+    # Made up for the test: a text is toxic if it holds both of two harmless words, or neither.
+    choose = random.Random(4)
+    rows = []
+    for i in range(4000):
+        badger, meadow = choose.random() < 0.5, choose.random() < 0.5
+        text = [*choose.choices([f"w{k:03}" for k in range(200)], k=25), *["badger"] * badger, *["meadow"] * meadow]
+        choose.shuffle(text)
+        rows.append((i, " ".join(text), int(badger == meadow)))
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = classify_toxicity(made.drop("toxic"), made).where("held_out").collect()
+    assert held and sum(r.predicted == rows[r.doc_id][2] for r in held) >= 0.95 * len(held)
+
+
+def test_quality_is_learnt(spark):
+    rows = [(i, f"{words(i, 20)} {'click here now' if i % 3 == 0 else 'as shown above'} {words(-i, 20)}") for i in range(600)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = made.select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"))
+    held = classify_quality(made, labels).where("held_out").collect()
+    assert held and sum(r.predicted == (r.doc_id % 3 != 0) for r in held) >= 0.95 * len(held)
+
+
 def test_language_of_switching_texts(spark, docs, none):
     soft, hard = (lambda i, n, c: " ".join("".join(random.Random(i * n + k).choices(c, k=6)) for k in range(n))), "krtpzg"
     rows = [(i, f"{soft(i, 40, 'aeioul')} {soft(i, 9, hard)}", "soft") for i in range(80)] + [(i, soft(i, 40, hard), "hard") for i in range(80, 160)]
