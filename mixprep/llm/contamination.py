@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.execution import broadcast_if_small
+from mixprep.execution import broadcast_if_small, has_at_most
 from mixprep.llm.tables import stored
 
 
@@ -22,12 +22,16 @@ from mixprep.llm.tables import stored
 class ContainmentSettings:
     """An item is contained if a document has ``percent`` of its distinct runs of ``shingle_words`` words.
 
-    Tables of item shingles are broadcast up to ``broadcast_rows`` rows of 16 bytes, and joined by shuffle beyond.
+    Items of fewer than ``least_words`` words are not looked for: a single common word would be found in most documents.
+    Tables of item shingles are broadcast up to ``broadcast_rows`` rows of 16 bytes, and joined by shuffle beyond;
+    so are the keys of candidate texts, up to ``broadcast_keys`` of 32 bytes.
     """
 
     shingle_words: int = 5
     percent: int = 80
+    least_words: int = 1
     broadcast_rows: int = 2_000_000
+    broadcast_keys: int = 200_000
 
 
 def _words(text: Column) -> Column:
@@ -53,6 +57,7 @@ def find_contained(docs: DataFrame, items: DataFrame, settings: ContainmentSetti
     An item of fewer words than a run has is one run of its own length, and looked for as such.
     """
     n_words = F.size(_words(F.col("text")))
+    items = items.where(n_words >= settings.least_words)
     shorter = sorted(r.n for r in items.select(n_words.alias("n")).where(F.col("n").between(1, settings.shingle_words - 1)).distinct().collect())
     sized = items.select("item_id", shingle_hashes(F.col("text"), settings.shingle_words).alias("hashes")).where(F.size("hashes") > 0)
     sized = sized.withColumn("n_shingles", F.size("hashes"))
@@ -64,7 +69,7 @@ def find_contained(docs: DataFrame, items: DataFrame, settings: ContainmentSetti
     found = runs(texts).join(broadcast_if_small(sketches, settings.broadcast_rows), "hash").select("text_key", "item_id").distinct()
     candidates = stored(found, "contained-candidates")
     shingles = sized.select("item_id", "n_shingles", F.explode("hashes").alias("hash"))
-    searched = runs(texts.join(candidates.select("text_key").distinct().hint("merge"), "text_key", "left_semi"))
+    searched = runs(texts.join(_broadcast_or_merge(candidates.select("text_key").distinct(), settings), "text_key", "left_semi"))
     counted = (
         searched.join(broadcast_if_small(shingles, settings.broadcast_rows), "hash")
         .groupBy("text_key", "item_id", "n_shingles")
@@ -73,6 +78,10 @@ def find_contained(docs: DataFrame, items: DataFrame, settings: ContainmentSetti
     return counted.where(F.col("n_found") * 100 >= F.col("n_shingles") * settings.percent).join(candidates, ["text_key", "item_id"], "left_semi")
 
 
+def _broadcast_or_merge(keys: DataFrame, settings: ContainmentSettings) -> DataFrame:
+    return F.broadcast(keys) if has_at_most(keys, settings.broadcast_keys) else keys.hint("merge")
+
+
 def text_key() -> Column:
     """What names a text, whatever the ids of the rows that hold it."""
     return F.md5(F.coalesce("text", F.lit("")))
@@ -88,4 +97,4 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, settings: Containment
     """The rows of ``docs`` that contain no benchmark item."""
     found = stored(find_contained(docs, items, settings).select("text_key").distinct(), "contained-texts")
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
-    return rows.join(found.hint("merge"), "text_key", "left_anti").select("row.*")
+    return rows.join(_broadcast_or_merge(found, settings), "text_key", "left_anti").select("row.*")

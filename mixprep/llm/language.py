@@ -8,7 +8,9 @@ text. A document's language is the one with the most expected words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,17 +27,24 @@ UNDETERMINED = "und"
 #: Words in a block; the texts of a chunk are cut into blocks that are summed side by side.
 BLOCK = 32
 
+#: With more labels than this, blocks are passed one after the other: their matrices would grow with the square of the labels.
+FEW_LABELS = 12
+#: Weights looked up at once.
+_CELLS = 1 << 23
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """Learning uses up to ``excerpts`` blocks of words from each of about ``max_training_rows`` documents.
 
     Rare languages add to these, so that each has about ``least_of_language`` documents, or all it has.
+    Blocks times languages are at most about ``max_cells``; beyond, each language gives an even share of its blocks.
     """
 
     max_training_rows: int = 2_000
     least_of_language: int = 100
     excerpts: int = 6
+    max_cells: int = 600_000
     bits: int = 17
     steps: int = 20
     rate: float = 0.5
@@ -85,7 +94,13 @@ class Words:
         labels = weights.shape[1]
         out = np.ones((BLOCK, labels, self.real.shape[1]), np.float32)
         if len(self.form):
-            scores = np.add.reduceat(weights[self.features], self.first, axis=0)
+            scores = np.empty((len(self.first), labels), weights.dtype)
+            ends = np.append(self.first, len(self.features))
+            at = 0
+            while at < len(self.first):
+                to = max(at + 1, int(np.searchsorted(ends, ends[at] + _CELLS // labels, "right")) - 1)
+                scores[at:to] = np.add.reduceat(weights[self.features[ends[at] : ends[to]]], self.first[at:to] - ends[at], axis=0)
+                at = to
             factors = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
             for label in range(labels):
                 out[self.place, label, self.block] = factors[self.form, label]
@@ -100,21 +115,12 @@ def _scaled(x: np.ndarray, labels: int = 1) -> np.ndarray:
 def marginals(emissions: np.ndarray, change: np.ndarray, words: Words, pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The chance of each label at each place of each block, given the whole text, and the expected transitions if ``pairs``.
 
-    Blocks are first summed up as matrices, all at once. A pass over each
-    text's matrices then gives every block the sums from its left and right.
+    Every block first gets the sums from its left and right; then all blocks are labelled at once.
     """
     length, labels, n = emissions.shape
-    whole = np.repeat(np.eye(labels, dtype=np.float32)[:, :, None], n, axis=2)
-    for t in range(length):
-        step = np.matmul(change.T, whole) * emissions[t]
-        np.copyto(whole, step if t % 4 else _scaled(step, 2), where=words.real[t])
-    left = np.full((labels, n), 1 / labels, np.float32)
-    right = left.copy()
-    for k in range(1, int(words.blocks.max(initial=0))):
-        at = words.first_block[words.blocks > k] + k
-        left[:, at] = _scaled(np.einsum("in,ijn->jn", left[:, at - 1], whole[:, :, at - 1]))
-        at = (words.first_block + words.blocks)[words.blocks > k] - k
-        right[:, at - 1] = _scaled(np.einsum("ijn,jn->in", whole[:, :, at], right[:, at]))
+    left, right = np.full((2, labels, n), 1 / labels, np.float32)
+    if words.blocks.max(initial=0) > 1:
+        (_borders_by_matrices if labels <= FEW_LABELS else _borders_in_turn)(emissions, change, words, left, right)
     forward = np.empty_like(emissions)
     for t in range(length):
         np.copyto(left, _scaled((change.T @ left) * emissions[t]), where=words.real[t])
@@ -124,16 +130,49 @@ def marginals(emissions: np.ndarray, change: np.ndarray, words: Words, pairs: bo
         out[t] = _scaled(forward[t] * right)
         onward = emissions[t] * right
         if pairs and t:
-            joint = forward[t - 1][:, None] * change[:, :, None] * onward[None]
-            moved += (_scaled(joint, 2) * words.real[t]).sum(axis=2)
+            before = forward[t - 1] * words.real[t]
+            total = np.einsum("in,in->n", change.T @ forward[t - 1], onward)
+            moved += change * (before @ (onward / total).T)
         np.copyto(right, _scaled(change @ onward), where=words.real[t])
     return out, moved
 
 
+def _borders_by_matrices(emissions: np.ndarray, change: np.ndarray, words: Words, left: np.ndarray, right: np.ndarray) -> None:
+    """Fill in the sums from the left and right of each block: all blocks are summed up as matrices at once, then each text's are passed."""
+    length, labels, n = emissions.shape
+    whole = np.repeat(np.eye(labels, dtype=np.float32)[:, :, None], n, axis=2)
+    for t in range(length):
+        step = np.matmul(change.T, whole) * emissions[t]
+        np.copyto(whole, step if t % 4 else _scaled(step, 2), where=words.real[t])
+    for k in range(1, int(words.blocks.max(initial=0))):
+        at = words.first_block[words.blocks > k] + k
+        left[:, at] = _scaled(np.einsum("in,ijn->jn", left[:, at - 1], whole[:, :, at - 1]))
+        at = (words.first_block + words.blocks)[words.blocks > k] - k
+        right[:, at - 1] = _scaled(np.einsum("ijn,jn->in", whole[:, :, at], right[:, at]))
+
+
+def _borders_in_turn(emissions: np.ndarray, change: np.ndarray, words: Words, left: np.ndarray, right: np.ndarray) -> None:
+    """The same sums, from block to block of every text side by side."""
+    for k in range(1, int(words.blocks.max(initial=0))):
+        at = words.first_block[words.blocks > k] + k - 1
+        state = left[:, at]
+        for factors in emissions:
+            state = _scaled((change.T @ state) * factors[:, at])
+        left[:, at + 1] = state
+        at = (words.first_block + words.blocks)[words.blocks > k] - k
+        state = right[:, at]
+        for t in reversed(range(len(emissions))):
+            state = np.where(words.real[t, at], _scaled(change @ (emissions[t][:, at] * state)), state)
+        right[:, at - 1] = state
+
+
 def _fit(words: Words, wanted: np.ndarray, weights: np.ndarray, change: np.ndarray, settings: LanguageSettings, learn_change: bool) -> tuple[np.ndarray, np.ndarray]:
     """Raise the likelihood of the ``wanted`` label of each place, by gradient steps of adaptive size."""
-    labels = weights.shape[1]
-    weights, log_change = weights.copy(), np.log(change)
+    labels, learnt = weights.shape[1], weights.copy()
+    used, features = np.unique(words.features, return_inverse=True)
+    words = copy(words)
+    words.features = features  # numbered anew, so that steps touch only the weights in use
+    weights, log_change = weights[used], np.log(change)
     squares, change_squares = np.full_like(weights, 1e-12), np.full_like(change, 1e-6)
     lengths = np.diff(np.append(words.first, len(words.features)))
     of_word = wanted[words.place, words.block]
@@ -150,7 +189,8 @@ def _fit(words: Words, wanted: np.ndarray, weights: np.ndarray, change: np.ndarr
             slope = (moved - observed) / max(observed.sum(), 1) + settings.l2 * log_change
             change_squares += slope**2
             log_change = log_change - settings.rate * slope / np.sqrt(change_squares)
-    return weights, np.exp(log_change).astype(np.float32)
+    learnt[used] = weights
+    return learnt, np.exp(log_change).astype(np.float32)
 
 
 def _excerpts(settings: LanguageSettings):
@@ -190,6 +230,8 @@ def train(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> F
     rows = map_batches(sample.select("text", "lang"), _excerpts(settings), "text string, lang string").toArrow().sort_by([("text", "ascending"), ("lang", "ascending")])
     langs = rows["lang"].to_pylist()
     languages = tuple(sorted(set(langs)))
+    kept = _even_share(langs, settings.max_cells // max(len(languages), 1))
+    rows, langs = rows.take(kept), [langs[i] for i in kept]
     weights = np.zeros((1 << settings.bits, len(languages)), np.float32)
     change = np.ones((len(languages), len(languages)), np.float32)
     if not languages:
@@ -204,6 +246,16 @@ def train(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> F
     return Field(languages, *_fit(words, relabelled, weights, sticky, settings, learn_change=True))
 
 
+def _even_share(groups: list[str], most: int) -> np.ndarray:
+    """Places of about ``most`` entries, evenly spread over those of each group, with the first of each; all if there are no more."""
+    step, seen, kept = -(-len(groups) // max(most, 1)), Counter(), []
+    for i, group in enumerate(groups):
+        if seen[group] % step == 0:
+            kept.append(i)
+        seen[group] += 1
+    return np.array(kept, np.int64)
+
+
 def _whole(text: pa.Array) -> Chunk:
     """All of a bounded column as one chunk."""
     ends = np.frombuffer(text.buffers()[1], np.int64)[: len(text) + 1]

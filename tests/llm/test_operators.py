@@ -7,12 +7,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mixprep.llm.contamination import contaminated_documents, remove_contaminated
+from mixprep.llm.contamination import ContainmentSettings, contaminated_documents, remove_contaminated
 from mixprep.llm.exact_copies import find_exact_copies
-from mixprep.llm.language import LanguageSettings, identify_language, keep_known_languages, train
+from mixprep.llm.language import LanguageSettings, Words, _borders_by_matrices, _borders_in_turn, identify_language, keep_known_languages, train
 from mixprep.llm.mixing import mix, plan_mix
 from mixprep.llm.near_copies import NearCopySettings, drop_near_copies, group_near_copies
 from mixprep.llm.packing import Encoder, PackSettings, pack_documents
@@ -20,6 +21,7 @@ from mixprep.llm.quality import classify_quality
 from mixprep.llm.repeated_lines import drop_repeated_lines, edit_distance, find_repeated_lines, signatures
 from mixprep.llm.repeated_passages import remove_repeated_passages
 from mixprep.llm.toxicity import classify_toxicity
+from mixprep.llm.words import text_chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, name string"
 
@@ -118,6 +120,29 @@ def test_rare_languages_are_learnt(spark):
     assert train(made, LanguageSettings(max_training_rows=20, steps=1)).languages == ("common", "rare")
 
 
+def test_many_languages(spark):
+    # Made up for the test: each language has 20 words of its own.
+    own = {i: words(9000 + i, 20).split() for i in range(100)}
+    choose = random.Random(5)
+    rows = [(i, " ".join(choose.choices(own[i % 100], k=choose.choice((8, 40, 100)))), f"l{i % 100:02}") for i in range(2000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held = identify_language(made, LanguageSettings(max_cells=100_000)).where("held_out").collect()
+    assert held and sum(r.lang_pred == f"l{r.doc_id % 100:02}" for r in held) >= 0.95 * len(held)
+
+
+def test_sums_over_blocks_agree():
+    random_ = np.random.default_rng(6)
+    texts = pa.array([words(i, n) for i, n in enumerate((1, 31, 32, 33, 64, 200, 0, 500))])
+    blocks = Words(next(text_chunks(texts)), 10)
+    emissions, change = blocks.emissions(random_.normal(size=(1 << 10, 3)).astype(np.float32)), random_.random((3, 3)).astype(np.float32)
+    sums = []
+    for fill in (_borders_by_matrices, _borders_in_turn):
+        left, right = np.full((2, 3, emissions.shape[2]), 1 / 3, np.float32)
+        fill(emissions, change, blocks, left, right)
+        sums.append((left, right))
+    assert np.allclose(sums[0], sums[1], atol=1e-4)
+
+
 def test_texts_stay_if_no_language_can_be_learnt(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in keep_known_languages(unlabelled).collect()} == {1, 2, 3, 7, 9, None}
@@ -148,12 +173,15 @@ def test_contamination(spark, docs, none):
     items = spark.createDataFrame([(1, words(5, 30).upper()), (2, words(99, 30)), (3, None), (4, "")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()] == [(9, 1)]
     assert remove_contaminated(docs, items).count() == len(ODD) - 1
+    by_shuffle = ContainmentSettings(broadcast_rows=0, broadcast_keys=0)
+    assert remove_contaminated(docs, items, by_shuffle).count() == len(ODD) - 1
     assert contaminated_documents(none, items).count() == 0 and remove_contaminated(docs, items.limit(0)).count() == len(ODD)
 
 
 def test_short_items_are_found_inside_longer_texts(spark, docs):
     items = spark.createDataFrame([(1, " ".join(words(5, 30).split()[7:10])), (2, "and more"), (3, "more and")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()} == {(9, 1), (9, 2)}
+    assert contaminated_documents(docs, items, ContainmentSettings(least_words=4)).count() == 0
 
 
 def test_mix_meets_its_targets(spark, docs, none):
