@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixprep.llm.contamination import remove_contaminated
+from mixprep.llm.contamination import ContainmentSettings, remove_contaminated
 from mixprep.llm.language import keep_known_languages
 from mixprep.llm.mixing import mix
 from mixprep.llm.near_copies import drop_near_copies
@@ -31,8 +31,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that contain no benchmark item of five words or more."""
+    return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ContainmentSettings(least_words=5))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
