@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from frames import D, rows, table
-from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, place_entities
+from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, packed_id, place_entities, unpacked_id
 from mixprep.plans.reports import media_mix_panel, prescriber_reach
 from mixprep.settings import DEFAULT_RULES
 
@@ -26,6 +26,20 @@ def test_one_large_prescriber_gives_the_same_rows_broadcast_and_spread(spark):
     assert spread.count() == 1002
 
 
+def test_a_large_crosswalk_is_joined_without_copies(spark):
+    feed = table(spark, "hcp_outreach", [_mail("h1", "2021-03-01", 1.0)])
+    joined = place_entities(feed, entity_geo_map(table(spark, "hcp_geo_map", GEO_MAP)), replace(DEFAULT_RULES, broadcast_max_rows=1))
+    assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_ids_differ_as_their_texts_do(spark):
+    ids = ["0d76", "0D76", "d76", "", "\rv", "h1", "é", "00", "\x00", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    found = packed.select("id", "packed", unpacked_id("packed").alias("again")).collect()
+    assert [r.again for r in found] == ids
+    assert len({r.packed and bytes(r.packed) for r in found}) == len(ids)
+
+
 def test_sell_out_is_the_same_broadcast_and_spread(spark, data_dir):
     folder = data_dir / "odd"
     sell_out, xw = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("rx_funnel", "hcp_geo_map"))
