@@ -451,7 +451,7 @@ def merge_subtactics(spark: SparkSession, root: str) -> DataFrame:
 
 def add_parent_product(spark: SparkSession, root: str) -> DataFrame:
     """Sales-force execution with parent-product rows appended."""
-    return H.add_parent_product(H.merge_subtactics(_field_execution(_tables(spark, root)), "semester"), "semester")
+    return H.add_parent_product(materialize(H.merge_subtactics(_field_execution(_tables(spark, root)), "semester")), "semester")
 
 
 def unit_cost(spark: SparkSession, root: str) -> DataFrame:

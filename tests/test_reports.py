@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from frames import D, rows, table
+from mixprep import jobs
 from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, packed_id, place_entities, unpacked_id
 from mixprep.plans.reports import media_mix_panel, prescriber_reach
 from mixprep.settings import DEFAULT_RULES
@@ -40,6 +41,11 @@ def test_packed_ids_differ_as_their_texts_do(spark):
     assert len({r.packed and bytes(r.packed) for r in found}) == len(ids)
 
 
+def test_shared_parts_are_computed_once(spark, data_dir):
+    for job, source in ((jobs.add_parent_product, "field_calls"),):
+        assert source not in job(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sell_out_is_the_same_broadcast_and_spread(spark, data_dir):
     folder = data_dir / "odd"
     sell_out, xw = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("rx_funnel", "hcp_geo_map"))
