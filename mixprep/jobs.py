@@ -372,7 +372,7 @@ def round_nbrx(spark: SparkSession, root: str) -> DataFrame:
 def derive_total_channel(spark: SparkSession, root: str) -> DataFrame:
     """Geo-level sell-out with TRx rows appended."""
     t = _tables(spark, root)
-    return H.derive_total_channel(SO.harmonize_sell_out(t.sell_out, t.hcp_geo_map))
+    return H.derive_total_channel(materialize(SO.harmonize_sell_out(t.sell_out, t.hcp_geo_map)))
 
 
 def filter_members(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def test_packed_ids_differ_as_their_texts_do(spark):
 
 
 def test_shared_parts_are_computed_once(spark, data_dir):
-    for job, source in ((jobs.add_parent_product, "field_calls"),):
+    for job, source in ((jobs.add_parent_product, "field_calls"), (jobs.derive_total_channel, "sell_out")):
         assert source not in job(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
 
 
