@@ -8,6 +8,7 @@ from frames import D, rows, table
 from mixprep import jobs
 from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, packed_id, place_entities, unpacked_id
 from mixprep.plans.reports import media_mix_panel, prescriber_reach
+from mixprep.plans.touchpoints import harmonize_field_activity
 from mixprep.settings import DEFAULT_RULES
 
 GEO_MAP = [("h1", "AM", 1.0, "E_high"), ("h1", "AM", 2.0, "E_low"), ("h2", "AM", 1.0, "E_high"), ("h3", "AM", 1.0, None),
@@ -33,6 +34,18 @@ def test_a_large_crosswalk_is_joined_without_copies(spark):
     assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeats_are_dropped_in_the_shuffle_of_the_join(spark):
+    one_row = replace(DEFAULT_RULES, broadcast_max_rows=1)
+    xw = table(spark, "hcp_geo_map", GEO_MAP)
+    calls = table(spark, "field_calls", [_mail("h1", "2021-03-01", 1.0)] * 3 + [_mail("h1", "2021-03-02", 1.0), _mail(None, "2021-03-01", 2.0)])
+    events = table(spark, "field_events", [_mail("h1", "2021-03-01", 1.0), _mail("h2", "2021-03-01", 4.0)])
+    large, small = (harmonize_field_activity(calls, events, xw, rules, False) for rules in (one_row, DEFAULT_RULES))
+    assert {r.internal_geo_code: r.value for r in large.collect()} == {"E_high": 6.0, "E_low": 4.0}
+    assert rows(large) == rows(small)
+    # two for the crosswalk, one for the calls and one for the sums
+    assert large._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 4
+
+
 def test_packed_ids_differ_as_their_texts_do(spark):
     ids = ["0d76", "0D76", "d76", "", "\rv", "h1", "é", "00", "\x00", None]
     packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
