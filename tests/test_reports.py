@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from frames import D, rows, table
 from mixprep import jobs
-from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, packed_id, place_entities, unpacked_id
+from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, numbered_kinds, packed_id, place_entities, unpacked_id
 from mixprep.plans.reports import media_mix_panel, prescriber_reach
 from mixprep.plans.touchpoints import harmonize_field_activity
 from mixprep.settings import DEFAULT_RULES
@@ -46,6 +46,18 @@ def test_repeats_are_dropped_in_the_shuffle_of_the_join(spark):
     assert large._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 4
 
 
+def test_repeated_texts_are_not_shuffled_with_each_row(spark):
+    one_row = replace(DEFAULT_RULES, broadcast_max_rows=1)
+    xw = entity_geo_map(table(spark, "hcp_geo_map", GEO_MAP))
+    feed = table(spark, "hcp_outreach", [("h1", "AM", "email", D("2021-03-01"), None, "emails", 1.0, None), _mail("h2", "2021-03-02", 2.0),
+                                         ("h2", "AM", None, None, None, None, None, "c"), _mail(None, "2021-03-01", 4.0)])
+    large = place_entities(feed, xw, one_row)
+    assert rows(large) == rows(place_entities(feed, xw)) and large.count() == 5
+    shuffled = [line for line in large._jdf.queryExecution().optimizedPlan().toString().split("\n") if "_entity" in line and "Join" not in line]
+    assert any("_kind" in line for line in shuffled)
+    assert numbered_kinds(feed).count() == 3 and numbered_kinds(feed, 2) is None
+
+
 def test_packed_ids_differ_as_their_texts_do(spark):
     ids = ["0d76", "0D76", "d76", "", "\rv", "h1", "é", "00", "\x00", None]
     packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
