@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from frames import D, rows, table
 from mixprep import jobs
-from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, numbered_kinds, packed_id, place_entities, unpacked_id
+from mixprep.operators.geo import entity_geo_map, harmonize_entity_sell_out, map_entity_to_geo, numbered_kinds, packed_id, place_entities, repeated_columns, unpacked_id
 from mixprep.plans.reports import media_mix_panel, prescriber_reach
 from mixprep.plans.touchpoints import harmonize_field_activity
 from mixprep.settings import DEFAULT_RULES
@@ -58,6 +58,17 @@ def test_repeated_texts_are_not_shuffled_with_each_row(spark):
     assert numbered_kinds(feed).count() == 3 and numbered_kinds(feed, 2) is None
 
 
+def test_a_text_with_many_values_does_not_keep_the_others_from_being_numbered(spark, monkeypatch):
+    monkeypatch.setattr("mixprep.operators.geo.repeated_columns", lambda feed: repeated_columns(feed, 20))
+    xw = entity_geo_map(table(spark, "hcp_geo_map", [*GEO_MAP, ("h1", None, 1.0, "E_high"), (None, None, 1.0, "E_low"), ("é", "Ä", 1.0, "E_low")]))
+    feed = table(spark, "field_calls", [(hcp, product, "detailing", D(f"2021-03-0{1 + i % 2}"), "nb_calls", None, 1.0, f"c{i}")
+                                        for i in range(60) for hcp, product in (("h1", "AM"), ("h1", None), (None, None), (None, "AM"), ("é", "Ä"), ("h3", "AM"))])
+    large = place_entities(feed, xw, replace(DEFAULT_RULES, broadcast_max_rows=1), keep_unplaced=True)
+    assert rows(large) == rows(place_entities(feed, xw, keep_unplaced=True))
+    shuffled = next(line for line in large._jdf.queryExecution().optimizedPlan().toString().split("\n") if "_entity" in line and "campaign_code" in line and "_texts" not in line)
+    assert "_kind" in shuffled and "period_start" not in shuffled and "metric" not in shuffled
+
+
 def test_packed_ids_differ_as_their_texts_do(spark):
     ids = ["0d76", "0D76", "d76", "", "\rv", "h1", "é", "00", "\x00", None]
     packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
